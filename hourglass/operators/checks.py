@@ -357,3 +357,62 @@ SELECT logged_by, COUNT(*) AS n_entries,
        CAST(SUM(CASE WHEN {_NSM} THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(*) AS no_show_share
 FROM ev GROUP BY logged_by
 """
+
+
+# --- durations and the month filter --------------------------------------------
+
+def parse_durations(time_entries: DataFrame) -> DataFrame:
+    """How each raw duration text parses, and whether it was wholly a clean number."""
+    from hourglass.functions import is_clean_decimal, is_clean_integer, lenient_float, lenient_int
+
+    minutes = null_tokens("minutes")
+    hours = null_tokens("hours")
+    return time_entries.select(
+        "entry_id", "exported_at",
+        minutes.alias("minutes_text"), hours.alias("hours_text"),
+        lenient_int(minutes).alias("minutes"), lenient_float(hours).alias("hours"),
+        is_clean_integer(minutes).alias("minutes_clean"), is_clean_decimal(hours).alias("hours_clean"),
+    )
+
+
+# An ISO date, month 01-12 and day 01-31, optionally followed by a time of day.
+ISO_DATE_TEXT = (r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
+                 r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$")
+
+
+def previous_month(entries: DataFrame, as_of) -> DataFrame:
+    """Entries dated (as ISO text) in the calendar month before ``as_of``; the year is ignored.
+
+    Other date layouts and NULL dates are dropped. ``as_of`` is a date or a
+    date Column, so the filter is repeatable rather than read from the clock.
+    """
+    as_of_col = as_of if hasattr(as_of, "alias") else F.lit(as_of).cast("date")
+    month = F.substring("entry_date", 6, 2).cast("int")
+    return entries.where(F.col("entry_date").rlike(ISO_DATE_TEXT)
+                         & (month == F.month(F.add_months(as_of_col, -1))))
+
+
+PARSE_DURATIONS_SQL = f"""
+WITH t AS (SELECT entry_id, exported_at, {_T('minutes')} AS minutes_text, {_T('hours')} AS hours_text
+           FROM time_entries)
+SELECT entry_id, exported_at, minutes_text, hours_text,
+  CASE WHEN minutes_text IS NULL THEN NULL ELSE
+    COALESCE(TRY_CAST(regexp_extract(trim(minutes_text, ' '), '^[+-]?[0-9]+') AS BIGINT), 0) END AS minutes,
+  CASE WHEN hours_text IS NULL THEN NULL ELSE
+    COALESCE(TRY_CAST(regexp_extract(trim(hours_text, ' '),
+      '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') AS DOUBLE), 0.0) END AS hours,
+  regexp_matches(trim(minutes_text, ' '), '^[+-]?[0-9]+$') AS minutes_clean,
+  regexp_matches(trim(hours_text, ' '), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') AS hours_clean
+FROM t
+"""
+
+# The month before the first export of the month's data (exports are taken after the month closes).
+PREVIOUS_MONTH_SQL = _E + f""",
+as_of_day AS (SELECT CAST(min(exported_at) AS DATE) AS d FROM time_entries)
+SELECT {", ".join(c for c in ("ps_number", "student_full_name", "entry_label", "entry_date", "minutes",
+                               "hours", "billable", "category", "logged_by", "regional_manager",
+                               "audit_remark"))}
+FROM e, as_of_day
+WHERE regexp_matches(entry_date, '{ISO_DATE_TEXT}')
+  AND CAST(substr(entry_date, 6, 2) AS INT) = month(as_of_day.d - INTERVAL 1 MONTH)
+"""

@@ -321,3 +321,47 @@ SELECT {_T('mentor')} AS mentor, CAST(SUM({_DEC.format('requested_hours')}) AS D
        COUNT(*) AS n_requests
 FROM extra_hours GROUP BY 1
 """
+
+_WORKLOAD_CTE = f""",
+workload AS (
+  SELECT d.logged_by, d.entry_date, d.total_minutes, d.total_hours, m.regional_manager
+  FROM daily d
+  JOIN (SELECT {_T('mentor')} AS mentor, {_T('regional_manager')} AS regional_manager,
+               {_T('mentor_status')} AS mentor_status FROM mentors) m
+    ON d.logged_by = m.mentor AND m.mentor_status = 'Part Time'
+)
+"""
+
+WORKBOOKS_PER_MANAGER_SQL = "WITH " + _PAYROLL_CTES + _DAILY_CTE + _WORKLOAD_CTE + """,
+keys AS (SELECT DISTINCT regional_manager FROM (SELECT regional_manager FROM payroll
+                                                UNION ALL SELECT regional_manager FROM workload)),
+counted AS (
+  SELECT regional_manager, 'Summary' AS sheet, COUNT(*) AS n FROM payroll GROUP BY 1
+  UNION ALL
+  SELECT regional_manager, 'PT Mentors time > 8 hours' AS sheet, COUNT(*) AS n FROM workload GROUP BY 1
+),
+sheets AS (SELECT 'Summary' AS sheet UNION ALL SELECT 'PT Mentors time > 8 hours')
+SELECT k.regional_manager, s.sheet, CAST(COALESCE(c.n, 0) AS BIGINT) AS n_rows
+FROM keys k CROSS JOIN sheets s
+LEFT JOIN counted c ON c.regional_manager IS NOT DISTINCT FROM k.regional_manager AND c.sheet = s.sheet
+"""
+
+
+def _count_sql(report: str, sql: str, headers: dict[str, str]) -> str:
+    return (f"SELECT '{report}' AS report, CAST(COUNT(*) AS BIGINT) AS n_rows, "
+            f"'{'|'.join(headers.values())}' AS headers FROM ({sql}) q")
+
+
+def _report_datasets_sql() -> str:
+    from hourglass.schemas import NO_SHOW_HEADERS, PAYROLL_HEADERS, STUDENT_SUMMARY_HEADERS, WORKLOAD_HEADERS
+
+    parts = [
+        _count_sql("PT Mentors time > 8 hours", PART_TIME_WORKLOAD_SQL, WORKLOAD_HEADERS),
+        _count_sql("No Show Entries > 2", REPEAT_NO_SHOWS_SQL, NO_SHOW_HEADERS),
+        _count_sql("Summary", MENTOR_PAYROLL_SQL, PAYROLL_HEADERS),
+        _count_sql("Student Summary", STUDENT_SUMMARY_SQL, STUDENT_SUMMARY_HEADERS),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+REPORT_DATASETS_SQL = _report_datasets_sql()

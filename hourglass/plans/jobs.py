@@ -262,3 +262,95 @@ def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_ops.corrected_entries(_raw_entries(spark, data_dir))
+
+
+# --- durations, the month filter and approximate aggregates ------------------
+
+def parse_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.parse_durations(_raw_entries(spark, data_dir))
+
+
+def first_export_date(spark: SparkSession, data_dir: str):
+    """The date of the month's first export, which is taken after the month closes."""
+    from pyspark.sql import functions as F
+
+    row = _raw_entries(spark, data_dir).agg(F.min("exported_at").cast("date").alias("d")).first()
+    return row["d"]
+
+
+def previous_month_entries(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Audit input dated in the month before ``as_of`` (default: the first export's date)."""
+    as_of = as_of or first_export_date(spark, data_dir)
+    return checks.previous_month(_entries(spark, data_dir), as_of).select(*audit_ops.ENTRY_COLUMNS)
+
+
+def approx_students_per_mentor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hourglass.operators import approx
+
+    return approx.approx_students_per_mentor(read_table(spark, data_dir, "students"))
+
+
+def approx_distinct_students_by_logger(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hourglass.operators import approx
+
+    return approx.approx_distinct_students_by_logger(_entries(spark, data_dir))
+
+
+def approx_daily_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hourglass.operators import approx
+
+    return approx.approx_daily_hours_quantiles(report_ops.daily_hours(_entries(spark, data_dir)))
+
+
+# --- stage tables, report datasets and workbooks ---------------------------------
+
+def stage_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared entries written as the stage table and read back as the audit sees them."""
+    from hourglass.sources.stage import read_stage_as_next
+
+    run = MonthlyRun(spark, data_dir)
+    return read_stage_as_next(spark, run.write_prepared())
+
+
+def write_report_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four reports as datasets with display headers; one summary row per dataset."""
+    from pyspark.sql import functions as F
+
+    from hourglass.plans.monthly import REPORTS
+    from hourglass.sources.reports import read_report
+
+    run = MonthlyRun(spark, data_dir)
+    summaries = []
+    for report in REPORTS:
+        run.write_report(report)
+        shown = read_report(spark, run.reports_root, report, display=True)
+        summaries.append(shown.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(report).alias("report"), "n_rows", F.lit("|".join(shown.columns)).alias("headers")))
+    result = summaries[0]
+    for other in summaries[1:]:
+        result = result.unionByName(other)
+    return result
+
+
+def workbooks_per_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One workbook per regional manager with its payroll and workload sheets; rows read back per sheet."""
+    from pyspark.sql import functions as F
+
+    from hourglass.plans.workspace import is_complete
+    from hourglass.schemas import PAYROLL_HEADERS, WORKLOAD_HEADERS
+    from hourglass.sources.workbooks import workbook_sheet_counts, write_workbooks
+
+    run = MonthlyRun(spark, data_dir)
+    folder = f"{run.root}/workbooks"
+    manifest_path = f"{folder}/_manifest"
+    if not is_complete(spark, manifest_path):
+        sheets = {
+            REPORT_PAYROLL: (run.report(REPORT_PAYROLL), PAYROLL_HEADERS, ("mentor", "employment_type")),
+            REPORT_WORKLOAD: (run.report(REPORT_WORKLOAD), WORKLOAD_HEADERS, ("logged_by", "entry_date")),
+        }
+        write_workbooks(sheets, "regional_manager", folder).write.mode("overwrite").parquet(manifest_path)
+    manifest = spark.read.parquet(manifest_path).select("key", "file_name", "sheet")
+    counts = workbook_sheet_counts(spark, folder)
+    joined = manifest.join(counts, ["file_name", "sheet"], "left")
+    return joined.groupBy(F.col("key").alias("regional_manager"), "sheet").agg(
+        F.sum(F.coalesce(F.col("n_rows"), F.lit(0))).cast("bigint").alias("n_rows"))
