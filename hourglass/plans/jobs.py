@@ -354,3 +354,34 @@ def workbooks_per_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = manifest.join(counts, ["file_name", "sheet"], "left")
     return joined.groupBy(F.col("key").alias("regional_manager"), "sheet").agg(
         F.sum(F.coalesce(F.col("n_rows"), F.lit(0))).cast("bigint").alias("n_rows"))
+
+
+# --- export files ------------------------------------------------------------------
+
+def read_export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Time entries from CSV export files sharing one header row, typed and tokens nulled."""
+    from hourglass.sources.files import read_csv
+
+    return read_csv(spark, folder)
+
+
+def read_export_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight export columns from the first sheet of every workbook in ``folder``."""
+    from hourglass.schemas import EXPORT_COLUMNS
+    from hourglass.sources.files import read_xlsx, tokens_to_null
+
+    return tokens_to_null(read_xlsx(spark, folder), EXPORT_COLUMNS).select(*EXPORT_COLUMNS)
+
+
+def ingest_landing(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load a landing folder of CSV and Excel exports into one typed table at ``target``.
+
+    The table is rewritten in full, so a rerun leaves one copy; the result is
+    read back from it.
+    """
+    from hourglass.schemas import EXPORT
+    from hourglass.sources.files import read_landing_folder
+    from hourglass.sources.stage import read_stage, write_stage
+
+    write_stage(read_landing_folder(spark, folder), target)
+    return read_stage(spark, target, EXPORT)
