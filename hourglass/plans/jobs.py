@@ -385,3 +385,50 @@ def ingest_landing(spark: SparkSession, folder: str, target: str) -> DataFrame:
 
     write_stage(read_landing_folder(spark, folder), target)
     return read_stage(spark, target, EXPORT)
+
+
+def merge_entry_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the month's exports, oldest first, into the current entries table by upsert.
+
+    Export ``i`` becomes version ``i`` of the table, built from version
+    ``i - 1`` read back from storage; versions already written are skipped,
+    so a restart resumes at the first missing export and re-applying an
+    export changes nothing.
+    """
+    from pyspark.sql import functions as F
+
+    from hourglass.plans.workspace import run_folder
+    from hourglass.schemas import TIME_ENTRIES
+    from hourglass.sources.tables import table_path
+    from hourglass.streaming.tables import VersionedTable
+
+    raw = _raw_entries(spark, data_dir)
+    root = run_folder(spark, "merge", [table_path(data_dir, "time_entries")])
+    table = VersionedTable(spark, f"{root}/current", TIME_ENTRIES)
+    done = set(table.versions())
+    moments = [r[0] for r in raw.select("exported_at").distinct().orderBy("exported_at").collect()]
+    for i, moment in enumerate(moments):
+        if i not in done:
+            export = raw.where(F.col("exported_at") == F.lit(moment))
+            table.write(export_ops.upsert_export(table.read(before=i), export), i)
+    return table.read()
+
+
+# --- name variants, learned categories and unusual days --------------------------
+
+def resolve_student_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hourglass.operators.variants import name_variants
+
+    return name_variants(read_table(spark, data_dir, "time_entries"), read_table(spark, data_dir, "students"))
+
+
+def learn_entry_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hourglass.operators.learning import suggest_categories
+
+    return suggest_categories(MonthlyRun(spark, data_dir).audited())
+
+
+def score_unusual_mentor_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hourglass.operators.scoring import mentor_day_features, score_mentor_days
+
+    return score_mentor_days(mentor_day_features(_entries(spark, data_dir)))
