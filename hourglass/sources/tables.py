@@ -46,11 +46,29 @@ def select_declared(df: DataFrame, schema: StructType, table: str, columns=None,
     return df.select(*exprs)
 
 
+# Tables whose rows carry the heavy per-row work and grow with the data.
+LARGE_TABLES = ("time_entries",)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that the file layout leaves on fewer tasks than the cluster has cores.
+
+    A large input already arrives in many splits and is left alone; a small
+    one stored as a single row group is dealt out round-robin, so the per-row
+    rules run on every core instead of one.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns=None,
                tokens_to_null: bool = True) -> DataFrame:
     """Read one project table; only the requested columns reach the Parquet scan."""
     raw = spark.read.parquet(table_path(data_dir, name))
-    return select_declared(raw, TABLE_SCHEMAS[name], name, columns, tokens_to_null)
+    df = select_declared(raw, TABLE_SCHEMAS[name], name, columns, tokens_to_null)
+    return spread(df) if name in LARGE_TABLES else df
 
 
 @dataclass(frozen=True)
