@@ -416,3 +416,49 @@ FROM e, as_of_day
 WHERE regexp_matches(entry_date, '{ISO_DATE_TEXT}')
   AND CAST(substr(entry_date, 6, 2) AS INT) = month(as_of_day.d - INTERVAL 1 MONTH)
 """
+
+
+# --- timeliness and duration consistency ---------------------------------------
+
+def late_entries(time_entries: DataFrame, month_closed_at) -> DataFrame:
+    """Export rows logged after the month closed, with how many days late they were logged."""
+    closed = F.lit(month_closed_at).cast("timestamp")
+    late = time_entries.where(F.col("logged_at") > closed)
+    return late.select(
+        "entry_id", "exported_at", trim_spaces(null_tokens("logged_by")).alias("logged_by"),
+        trim_spaces(null_tokens("entry_date")).alias("entry_date"), "logged_at",
+        F.floor((F.unix_micros("logged_at") - F.unix_micros(closed)) / F.lit(86_400_000_000)).cast("bigint")
+        .alias("days_late"),
+    )
+
+
+def hours_minutes_mismatch(time_entries: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Rows whose hours disagree with their minutes by more than rounding to two places allows."""
+    from hourglass.functions import lenient_float, lenient_int
+
+    minutes = lenient_int(null_tokens("minutes"))
+    hours = lenient_float(null_tokens("hours"))
+    rows = time_entries.select(
+        "entry_id", "exported_at", trim_spaces(null_tokens("logged_by")).alias("logged_by"),
+        minutes.alias("minutes"), hours.alias("hours"), F.round(minutes / F.lit(60.0), 2).alias("implied_hours"))
+    return rows.where(F.abs(F.col("hours") - F.col("implied_hours")) > F.lit(tolerance + 1e-9))
+
+LATE_ENTRIES_SQL = f"""
+WITH c AS (SELECT min(exported_at) AS closed FROM time_entries)
+SELECT entry_id, exported_at, trim({_T('logged_by')}, ' ') AS logged_by, trim({_T('entry_date')}, ' ') AS entry_date,
+       logged_at, CAST(floor((epoch_us(logged_at) - epoch_us(c.closed)) / 86400000000) AS BIGINT) AS days_late
+FROM time_entries, c WHERE logged_at > c.closed
+"""
+
+HOURS_MINUTES_MISMATCH_SQL = f"""
+WITH t AS (
+  SELECT entry_id, exported_at, trim({_T('logged_by')}, ' ') AS logged_by,
+    CASE WHEN {_T('minutes')} IS NULL THEN NULL ELSE
+      COALESCE(TRY_CAST(regexp_extract(trim({_T('minutes')}, ' '), '^[+-]?[0-9]+') AS BIGINT), 0) END AS minutes,
+    CASE WHEN {_T('hours')} IS NULL THEN NULL ELSE
+      COALESCE(TRY_CAST(regexp_extract(trim({_T('hours')}, ' '),
+        '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') AS DOUBLE), 0.0) END AS hours
+  FROM time_entries)
+SELECT entry_id, exported_at, logged_by, minutes, hours, round(minutes / 60.0, 2) AS implied_hours
+FROM t WHERE abs(hours - round(minutes / 60.0, 2)) > 0.010000001
+"""

@@ -432,3 +432,16 @@ def score_unusual_mentor_days(spark: SparkSession, data_dir: str) -> DataFrame:
     from hourglass.operators.scoring import mentor_day_features, score_mentor_days
 
     return score_mentor_days(mentor_day_features(_entries(spark, data_dir)))
+
+
+def late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows logged after the month closed, taken as the moment of the first export."""
+    from pyspark.sql import functions as F
+
+    raw = _raw_entries(spark, data_dir)
+    closed = raw.agg(F.min("exported_at")).first()[0]
+    return checks.late_entries(raw, closed)
+
+
+def hours_minutes_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.hours_minutes_mismatch(_raw_entries(spark, data_dir))
