@@ -320,9 +320,9 @@ def write_report_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     from hourglass.sources.reports import read_report
 
     run = MonthlyRun(spark, data_dir)
+    run.write_reports(REPORTS)
     summaries = []
     for report in REPORTS:
-        run.write_report(report)
         shown = read_report(spark, run.reports_root, report, display=True)
         summaries.append(shown.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(report).alias("report"), "n_rows", F.lit("|".join(shown.columns)).alias("headers")))
@@ -344,6 +344,7 @@ def workbooks_per_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{run.root}/workbooks"
     manifest_path = f"{folder}/_manifest"
     if not is_complete(spark, manifest_path):
+        run.write_reports((REPORT_PAYROLL, REPORT_WORKLOAD))
         sheets = {
             REPORT_PAYROLL: (run.report(REPORT_PAYROLL), PAYROLL_HEADERS, ("mentor", "employment_type")),
             REPORT_WORKLOAD: (run.report(REPORT_WORKLOAD), WORKLOAD_HEADERS, ("logged_by", "entry_date")),

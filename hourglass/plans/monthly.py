@@ -12,6 +12,8 @@ so a failed executor never recomputes the month from the raw files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourglass.config import DEFAULT_CONFIG, AuditConfig
@@ -114,11 +116,17 @@ class MonthlyRun:
         df = read_report(self.spark, self.reports_root, report)
         return df.orderBy("logged_by", "entry_date") if report == REPORT_WORKLOAD else df
 
+    def write_reports(self, reports=REPORTS) -> None:
+        """Write several reports as concurrent Spark jobs; they only read the audited table."""
+        self.write_audited()
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            for future in [pool.submit(self.write_report, r) for r in reports]:
+                future.result()
+
     def run(self) -> DataFrame:
         """Run every stage that is not yet complete; returns the payroll."""
         self.write_prepared()
         self.write_audited()
-        for report in REPORTS:
-            self.write_report(report)
+        self.write_reports()
         return self.report(REPORT_PAYROLL)
 
