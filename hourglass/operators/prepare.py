@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hourglass.config import ADMIN_PROFILE, CAT_ADMIN, DEFAULT_CONFIG, NON_BILLABLE, AuditConfig
 from hourglass.functions import fold, full_name, has, lenient_float, lenient_int, trim_spaces
-from hourglass.schemas import ENTRY_COLUMNS
+from hourglass.schemas import ENTRY_COLUMNS, EXPORT_COLUMNS
+from hourglass.sources.tables import spread
 
 NORMALIZED_COLUMNS = (
     "student_full_name", "entry_label", "entry_date", "minutes", "hours", "billable", "logged_by",
@@ -27,6 +28,10 @@ def normalize(export: DataFrame) -> DataFrame:
     Text is trimmed of spaces only; minutes and hours are parsed leniently
     (longest leading number, else 0) so that one bad cell never breaks a run.
     """
+    if "entry_id" in export.columns:
+        export = spread(export.select("entry_id", *EXPORT_COLUMNS), "entry_id")
+    else:
+        export = spread(export.select(*EXPORT_COLUMNS))
     return export.select(
         full_name("student_first", "student_last").alias("student_full_name"),
         trim_spaces("entry_label").alias("entry_label"),

@@ -46,31 +46,28 @@ def select_declared(df: DataFrame, schema: StructType, table: str, columns=None,
     return df.select(*exprs)
 
 
-# Tables whose rows carry the heavy per-row work and grow with the data, with a
-# never-NULL column to spread them by.
-LARGE_TABLES: dict[str, tuple[str, ...]] = {"time_entries": ("entry_id",)}
-
-
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread an input that the file layout leaves on fewer tasks than the cluster has cores.
 
     A large input already arrives in many splits and is left alone; a small
-    one stored as a single row group is hash-partitioned by ``keys`` (or dealt
-    out round-robin), so the per-row rules run on every core instead of one.
+    one stored as a single row group is hash-partitioned by ``keys`` (all
+    columns by default), so the per-row rules that follow run on every core
+    instead of one. Call it after selecting the columns a job needs, so the
+    scan stays pruned.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    return df.repartition(cores, *(keys or df.columns))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns=None,
                tokens_to_null: bool = True) -> DataFrame:
     """Read one project table; only the requested columns reach the Parquet scan."""
     raw = spark.read.parquet(table_path(data_dir, name))
-    df = select_declared(raw, TABLE_SCHEMAS[name], name, columns, tokens_to_null)
-    keys = [k for k in LARGE_TABLES.get(name, ()) if k in df.columns]
-    return spread(df, *keys) if name in LARGE_TABLES else df
+    return select_declared(raw, TABLE_SCHEMAS[name], name, columns, tokens_to_null)
 
 
 @dataclass(frozen=True)

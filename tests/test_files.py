@@ -92,3 +92,9 @@ def test_workbooks_per_key_include_empty_sheets(spark, scratch):
     counts = {(r.file_name, r.sheet): r.n_rows for r in workbook_sheet_counts(spark, scratch).collect()}
     assert sorted(counts.values()) == sorted(written.values())
     assert len([f for f in os.listdir(scratch) if f.endswith(".xlsx")]) == 3
+
+
+def test_landing_csv_missing_header_fails(spark, scratch):
+    put_file(scratch, "a.csv", b"student_first,student_last\nAnn,Lee\n")
+    with pytest.raises(Exception, match="missing column 'entry_label'"):
+        read_landing_folder(spark, scratch).collect()

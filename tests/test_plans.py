@@ -42,7 +42,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     df = normalize(read_table(spark, small_dir, "time_entries"))
     text = df._jdf.queryExecution().executedPlan().toString()
     schema = text.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
-    assert "entry_id" not in schema and "logged_at" not in schema and "student_first" in schema
+    assert "logged_at" not in schema and "exported_at" not in schema and "student_first" in schema
 
 
 def test_exempt_list_is_broadcast(spark, small_dir):
@@ -62,3 +62,18 @@ def test_monthly_run_resumes_after_a_stop(spark, small_dir, scratch):
                     key=repr)
     assert first == second == sorted(map(tuple, clean.collect()), key=repr)
     assert resumed.prepared().count() == interrupted.prepared().count()
+
+
+def test_stage_written_twice_leaves_one_copy(spark, small_dir, scratch):
+    from hourglass.sources.stage import read_stage, write_stage
+
+    s, prepared, _ = _stages(spark, small_dir)
+    write_stage(prepared, f"{scratch}/stage")
+    write_stage(prepared, f"{scratch}/stage")
+    assert read_stage(spark, f"{scratch}/stage").count() == prepared.count()
+
+
+def test_fused_plan_equals_staged_run(spark, small_dir, scratch):
+    _, _, audited = _stages(spark, small_dir)
+    staged = MonthlyRun(spark, small_dir, work_dir=f"{scratch}/run").audited()
+    assert sorted(map(tuple, audited.collect()), key=repr) == sorted(map(tuple, staged.collect()), key=repr)
