@@ -9,7 +9,7 @@ labels is needed to find versions and copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.schemas import TIME_ENTRIES
@@ -18,15 +18,18 @@ EXPORT_ROW_COLUMNS = tuple(f.name for f in TIME_ENTRIES.fields)
 
 
 def merge_exports(entries: DataFrame) -> DataFrame:
-    """Current row of each entry: its rows from the latest export, copies collapsed.
+    """Current row of each entry: its row from the latest export, copies collapsed.
 
-    One shuffle by ``entry_id``; per entry the latest export wins. Copies in
-    that export collapse to one row.
+    One aggregate by ``entry_id`` keeps the row with the greatest
+    ``exported_at``. Rows equal in (entry_id, exported_at) are copies, so the
+    maximum is one whole row, and each task already reduces its rows to one
+    per entry before the shuffle: an entry uploaded millions of times moves as
+    one row per task.
     """
-    latest = Window.partitionBy("entry_id")
-    ranked = entries.withColumn("_latest", F.max("exported_at").over(latest))
-    current = ranked.where(F.col("exported_at") == F.col("_latest")).drop("_latest")
-    return current.dropDuplicates(["entry_id", "exported_at"]).select(*EXPORT_ROW_COLUMNS)
+    others = [c for c in EXPORT_ROW_COLUMNS if c not in ("entry_id", "exported_at")]
+    latest = entries.groupBy("entry_id").agg(F.max(F.struct("exported_at", *others)).alias("_row"))
+    return latest.select("entry_id", *[F.col(f"_row.{c}").alias(c) for c in others],
+                         F.col("_row.exported_at").alias("exported_at")).select(*EXPORT_ROW_COLUMNS)
 
 
 def upsert_export(current: DataFrame, export: DataFrame) -> DataFrame:

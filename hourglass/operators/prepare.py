@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hourglass.config import ADMIN_PROFILE, CAT_ADMIN, DEFAULT_CONFIG, NON_BILLABLE, AuditConfig
 from hourglass.functions import fold, full_name, has, lenient_float, lenient_int, trim_spaces
+from hourglass.operators.lookup import left_lookup
 from hourglass.schemas import ENTRY_COLUMNS, EXPORT_COLUMNS
 from hourglass.sources.tables import spread
 
@@ -52,18 +53,14 @@ def attach_student_id(entries: DataFrame, students: DataFrame) -> DataFrame:
     roster = students.select(
         fold(trim_spaces("student_name")).alias("_name_key"),
         F.col("student_id").alias("ps_number"),
-    ).where(F.col("_name_key").isNotNull())
-    keyed = entries.withColumn("_name_key", fold("student_full_name"))
-    return keyed.join(roster, "_name_key", "left").drop("_name_key")
+    )
+    return left_lookup(entries, fold("student_full_name"), roster, "_name_key")
 
 
 def attach_manager(entries: DataFrame, mentors: DataFrame) -> DataFrame:
     """Left-join the mentor directory on the logger, ignoring case; the mentor name is not trimmed."""
-    directory = mentors.select(
-        fold("mentor").alias("_mentor_key"), F.col("regional_manager")
-    ).where(F.col("_mentor_key").isNotNull())
-    keyed = entries.withColumn("_mentor_key", fold("logged_by"))
-    return keyed.join(directory, "_mentor_key", "left").drop("_mentor_key")
+    directory = mentors.select(fold("mentor").alias("_mentor_key"), F.col("regional_manager"))
+    return left_lookup(entries, fold("logged_by"), directory, "_mentor_key")
 
 
 def tag_additional_hours(entries: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
