@@ -242,7 +242,7 @@ def remark_summary_by_manager(audited: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_entries"), exact_sum("hours").alias("total_hours"))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- expected-result SQL (DuckDB) -----------------------------------------------
 
 _T = _tokens_sql
 _ROWS = ", ".join(ROW_COLUMNS)

@@ -57,7 +57,7 @@ def corrected_entries(entries: DataFrame) -> DataFrame:
     return versions.where(F.col("n_versions") > 1)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- expected-result SQL (DuckDB) -----------------------------------------------
 
 MERGE_EXPORTS_SQL = """
 SELECT DISTINCT t.* FROM time_entries t

@@ -106,7 +106,7 @@ def _tokens_sql(col: str) -> str:
     return f"CASE WHEN {col} IN ({quoted}) THEN NULL ELSE {col} END"
 
 
-# Reference SQL (DuckDB) for prepared entries, as CTEs over the raw tables.
+# Expected-result SQL (DuckDB) for prepared entries, as CTEs over the raw tables.
 # Later statements extend it; ``PREPARED_SQL`` selects the prepared rows.
 PREPARED_CTES = f"""
 te AS (

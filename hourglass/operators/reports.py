@@ -191,7 +191,7 @@ def country_advising_hours(advising: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- expected-result SQL (DuckDB) -----------------------------------------------
 
 _T = _tokens_sql
 _DEC = "CAST({} AS DECIMAL(30, 10))"
