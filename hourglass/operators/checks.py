@@ -29,7 +29,7 @@ from hourglass.functions import (
     null_tokens,
     trim_spaces,
 )
-from hourglass.operators.audit import AUDIT_INPUT_CTES, _NS, _NSM, _TIME, with_profile
+from hourglass.operators.audit import AUDIT_INPUT_CTES, AUDITED_CTES, _NS, _NSM, _TIME, with_profile
 from hourglass.operators.prepare import PREPARED_CTES, _tokens_sql, normalize
 
 ROW_COLUMNS = ("ps_number", "student_full_name", "entry_label", "entry_date", "minutes", "hours", "logged_by")
@@ -462,3 +462,16 @@ WITH t AS (
 SELECT entry_id, exported_at, logged_by, minutes, hours, round(minutes / 60.0, 2) AS implied_hours
 FROM t WHERE abs(hours - round(minutes / 60.0, 2)) > 0.010000001
 """
+
+_AUDITED = "WITH " + AUDITED_CTES
+
+CATEGORY_HOURS_SQL = _AUDITED + f"""
+SELECT logged_by, category, COUNT(*) AS n_entries, CAST(SUM({_DEC.format('hours')}) AS DOUBLE) AS total_hours
+FROM audited GROUP BY logged_by, category
+"""
+
+REMARK_SUMMARY_SQL = _AUDITED + f"""
+SELECT regional_manager, audit_remark, COUNT(*) AS n_entries,
+       CAST(SUM({_DEC.format('hours')}) AS DOUBLE) AS total_hours
+FROM audited GROUP BY regional_manager, audit_remark
+"""
