@@ -25,3 +25,19 @@ def left_lookup(entries: DataFrame, key: Column, lookup: DataFrame, lookup_key:
         {"_rk": F.col(lookup_key), "_rkn": F.lit(False)}).drop(lookup_key)
     joined = keyed.join(right, (keyed["_k"] == right["_rk"]) & (keyed["_kn"] == right["_rkn"]), "left")
     return joined.drop("_k", "_kn", "_rk", "_rkn")
+
+
+# A lookup side at or below this many rows is broadcast to every task.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its measured row count is within ``max_rows``.
+
+    The count is taken on the (small) lookup table itself; above the bound
+    the join is left to a shuffle join, so a lookup that grows with the data
+    is never broadcast.
+    """
+    if df.isStreaming:
+        return df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
