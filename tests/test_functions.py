@@ -66,3 +66,17 @@ def _python_int(text):
                 max_size=200))
 def test_lenient_int_matches_brute_force(spark, values):
     assert _eval(spark, values, lenient_int) == [_python_int(v) for v in values]
+
+
+def _python_float(text):
+    if text is None:
+        return None
+    m = re.match(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text.strip(" "))
+    return float(m.group(0)) if m else 0.0
+
+
+@settings(max_examples=1, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=" 0123456789+-.eEx,", max_size=8)), min_size=50,
+                max_size=200))
+def test_lenient_float_matches_brute_force(spark, values):
+    assert _eval(spark, values, lenient_float) == [_python_float(v) for v in values]
