@@ -30,13 +30,15 @@ EXPORT_ALIASES: dict[str, str] = dict(SOURCE_HEADERS["export"])
 
 
 def ship_helpers() -> None:
-    """Serialise this module and the workbook codec by value into Python tasks.
+    """Serialise the file readers, the workbook codec and the workbook sink by value into Python tasks.
 
     Executors then need only PySpark and pandas installed, not this package.
     """
     from pyspark import cloudpickle
 
-    for module in (sys.modules[__name__], xlsx):
+    from hourglass.sources import workbooks
+
+    for module in (sys.modules[__name__], xlsx, workbooks):
         cloudpickle.register_pickle_by_value(module)
 
 

@@ -59,3 +59,34 @@ def test_late_export_updates_a_reported_day(spark, small_dir, scratch):
     after = S.stream_daily_hours(spark, source, s, f"{scratch}/daily", f"{scratch}/cp").read()
     assert after.count() == before
     assert after.agg({"total_minutes": "sum"}).first()[0] >= first.read().agg({"total_minutes": "sum"}).first()[0]
+
+
+def test_late_entry_revises_earlier_rows_of_its_student(spark, scratch):
+    import datetime as dt
+
+    from hourglass import config as C
+    from hourglass.schemas import TIME_ENTRIES
+    from hourglass.sources.tables import Sources
+    from tests.helpers import exempt_staff, table
+
+    t1 = dt.datetime(2026, 7, 1, 6, tzinfo=dt.timezone.utc)
+    t2 = dt.datetime(2026, 7, 6, 6, tzinfo=dt.timezone.utc)
+
+    def export(rows, at):
+        return spark.createDataFrame([(i, "Ann", "Lee", "Email", "2026-06-03", m, str(int(m) / 60), "Billable",
+                                       "Mentor A", at, at) for i, m in rows], TIME_ENTRIES)
+
+    export([(1, "120"), (2, "60")], t1).coalesce(1).write.parquet(f"{scratch}/src/export-0000")
+    students = table(spark, "students", [("ID1", "Ann Lee", "Mentor A", "UK")])
+    mentors = table(spark, "mentors", [("Mentor A", "RM 1", "Part Time")])
+    empty = table(spark, "meetings", [])
+    sources = Sources(export([], t1), students, mentors, empty, table(spark, "extra_hours", []),
+                      exempt_staff(spark))
+    source = f"{scratch}/src/export-*"
+    rows, totals = S.stream_audit(spark, source, sources, f"{scratch}/audit", f"{scratch}/cp")
+    assert {r.audit_remark for r in S.audited_view(spark, rows, totals).collect()} == {None}
+
+    export([(3, "45")], t2).coalesce(1).write.parquet(f"{scratch}/src/export-0001")
+    rows, totals = S.stream_audit(spark, source, sources, f"{scratch}/audit", f"{scratch}/cp")
+    remarks = [r.audit_remark for r in S.audited_view(spark, rows, totals).collect()]
+    assert remarks == [C.R_TOTAL] * 3
