@@ -130,8 +130,12 @@ def students_over_hour_limit(entries: DataFrame, cfg: AuditConfig = DEFAULT_CONF
 # --- lookups and keys ---------------------------------------------------------
 
 def date_like_labels(time_entries: DataFrame) -> DataFrame:
-    """Distinct trimmed labels with their row counts and whether they are only a date or time."""
-    labels = time_entries.select(trim_spaces(null_tokens("entry_label")).alias("entry_label")).where(
+    """Distinct trimmed labels with their row counts and whether they are only a date or time.
+
+    A label that is NULL or, once trimmed, a missing-value token (a blank label
+    included) is left out, as the audit would see it as missing.
+    """
+    labels = time_entries.select(null_tokens(trim_spaces("entry_label")).alias("entry_label")).where(
         F.col("entry_label").isNotNull())
     counted = labels.groupBy("entry_label").agg(F.count(F.lit(1)).alias("n_rows"))
     return counted.withColumn("is_date_like", is_date_like("entry_label"))
@@ -280,7 +284,7 @@ WHERE ps2 IS NOT NULL AND NOT contains(lower(ps2), 'administrative profile')
 GROUP BY ps2 HAVING SUM({_DEC.format('hours')}) > 3.5"""
 
 DATE_LIKE_LABELS_SQL = f"""
-WITH l AS (SELECT trim({_T('entry_label')}, ' ') AS entry_label FROM time_entries)
+WITH l AS (SELECT {_T("trim(entry_label, ' ')")} AS entry_label FROM time_entries)
 SELECT entry_label, COUNT(*) AS n_rows,
   (regexp_matches(entry_label, '^(?:[0-9]{{4}}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?:[ T]{_TIME})?|{_TIME})$')
    OR lower(entry_label) = 'now'
