@@ -23,9 +23,13 @@ from hourglass.functions import (
     fold,
     has,
     is_admin_profile,
+    is_clean_decimal,
+    is_clean_integer,
     is_date_like,
     is_no_show,
     is_no_show_or_missed,
+    lenient_float,
+    lenient_int,
     null_tokens,
     trim_spaces,
 )
@@ -367,8 +371,6 @@ FROM ev GROUP BY logged_by
 
 def parse_durations(time_entries: DataFrame) -> DataFrame:
     """How each raw duration text parses, and whether it was wholly a clean number."""
-    from hourglass.functions import is_clean_decimal, is_clean_integer, lenient_float, lenient_int
-
     minutes = null_tokens("minutes")
     hours = null_tokens("hours")
     return time_entries.select(
@@ -438,8 +440,6 @@ def late_entries(time_entries: DataFrame, month_closed_at) -> DataFrame:
 
 def hours_minutes_mismatch(time_entries: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Rows whose hours disagree with their minutes by more than rounding to two places allows."""
-    from hourglass.functions import lenient_float, lenient_int
-
     minutes = lenient_int(null_tokens("minutes"))
     hours = lenient_float(null_tokens("hours"))
     rows = time_entries.select(

@@ -11,16 +11,37 @@ the staged run sees without writing anything.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourglass.config import DEFAULT_CONFIG
+from hourglass.operators import approx
 from hourglass.operators import audit as audit_ops
 from hourglass.operators import checks
 from hourglass.operators import exports as export_ops
 from hourglass.operators import prepare as prepare_ops
 from hourglass.operators import reports as report_ops
-from hourglass.plans.monthly import MonthlyRun
-from hourglass.schemas import REPORT_NO_SHOWS, REPORT_PAYROLL, REPORT_STUDENTS, REPORT_WORKLOAD
-from hourglass.sources.tables import load_sources, read_table
+from hourglass.operators.learning import suggest_categories
+from hourglass.operators.scoring import mentor_day_features, score_mentor_days
+from hourglass.operators.variants import name_variants
+from hourglass.plans.monthly import REPORTS, MonthlyRun
+from hourglass.plans.workspace import is_complete, run_folder
+from hourglass.schemas import (
+    EXPORT,
+    EXPORT_COLUMNS,
+    PAYROLL_HEADERS,
+    REPORT_NO_SHOWS,
+    REPORT_PAYROLL,
+    REPORT_STUDENTS,
+    REPORT_WORKLOAD,
+    TIME_ENTRIES,
+    WORKLOAD_HEADERS,
+)
+from hourglass.sources.files import read_csv, read_landing_folder, read_xlsx, tokens_to_null
+from hourglass.sources.reports import read_report
+from hourglass.sources.stage import read_stage, read_stage_as_next, write_stage
+from hourglass.sources.tables import load_sources, read_table, table_path
+from hourglass.sources.workbooks import workbook_sheet_counts, write_workbooks
+from hourglass.streaming.tables import VersionedTable
 
 
 # --- helpers: the fused plan ---------------------------------------------------
@@ -272,8 +293,6 @@ def parse_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_export_date(spark: SparkSession, data_dir: str):
     """The date of the month's first export, which is taken after the month closes."""
-    from pyspark.sql import functions as F
-
     row = _raw_entries(spark, data_dir).agg(F.min("exported_at").cast("date").alias("d")).first()
     return row["d"]
 
@@ -285,20 +304,14 @@ def previous_month_entries(spark: SparkSession, data_dir: str, as_of=None) -> Da
 
 
 def approx_students_per_mentor(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hourglass.operators import approx
-
     return approx.approx_students_per_mentor(read_table(spark, data_dir, "students"))
 
 
 def approx_distinct_students_by_logger(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hourglass.operators import approx
-
     return approx.approx_distinct_students_by_logger(_entries(spark, data_dir))
 
 
 def approx_daily_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hourglass.operators import approx
-
     return approx.approx_daily_hours_quantiles(report_ops.daily_hours(_entries(spark, data_dir)))
 
 
@@ -306,18 +319,13 @@ def approx_daily_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def stage_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared entries written as the stage table and read back as the audit sees them."""
-    from hourglass.sources.stage import read_stage_as_next
-
     run = MonthlyRun(spark, data_dir)
     return read_stage_as_next(spark, run.write_prepared())
 
 
 def write_report_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four reports as datasets with display headers; one summary row per dataset."""
-    from pyspark.sql import functions as F
 
-    from hourglass.plans.monthly import REPORTS
-    from hourglass.sources.reports import read_report
 
     run = MonthlyRun(spark, data_dir)
     run.write_reports(REPORTS)
@@ -334,11 +342,7 @@ def write_report_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbooks_per_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """One workbook per regional manager with its payroll and workload sheets; rows read back per sheet."""
-    from pyspark.sql import functions as F
 
-    from hourglass.plans.workspace import is_complete
-    from hourglass.schemas import PAYROLL_HEADERS, WORKLOAD_HEADERS
-    from hourglass.sources.workbooks import workbook_sheet_counts, write_workbooks
 
     run = MonthlyRun(spark, data_dir)
     folder = f"{run.root}/workbooks"
@@ -361,16 +365,11 @@ def workbooks_per_manager(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Time entries from CSV export files sharing one header row, typed and tokens nulled."""
-    from hourglass.sources.files import read_csv
-
     return read_csv(spark, folder)
 
 
 def read_export_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The eight export columns from the first sheet of every workbook in ``folder``."""
-    from hourglass.schemas import EXPORT_COLUMNS
-    from hourglass.sources.files import read_xlsx, tokens_to_null
-
     return tokens_to_null(read_xlsx(spark, folder), EXPORT_COLUMNS).select(*EXPORT_COLUMNS)
 
 
@@ -380,10 +379,6 @@ def ingest_landing(spark: SparkSession, folder: str, target: str) -> DataFrame:
     The table is rewritten in full, so a rerun leaves one copy; the result is
     read back from it.
     """
-    from hourglass.schemas import EXPORT
-    from hourglass.sources.files import read_landing_folder
-    from hourglass.sources.stage import read_stage, write_stage
-
     write_stage(read_landing_folder(spark, folder), target)
     return read_stage(spark, target, EXPORT)
 
@@ -396,12 +391,7 @@ def merge_entry_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     so a restart resumes at the first missing export and re-applying an
     export changes nothing.
     """
-    from pyspark.sql import functions as F
 
-    from hourglass.plans.workspace import run_folder
-    from hourglass.schemas import TIME_ENTRIES
-    from hourglass.sources.tables import table_path
-    from hourglass.streaming.tables import VersionedTable
 
     raw = _raw_entries(spark, data_dir)
     root = run_folder(spark, "merge", [table_path(data_dir, "time_entries")])
@@ -418,27 +408,19 @@ def merge_entry_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- name variants, learned categories and unusual days --------------------------
 
 def resolve_student_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hourglass.operators.variants import name_variants
-
     return name_variants(read_table(spark, data_dir, "time_entries"), read_table(spark, data_dir, "students"))
 
 
 def learn_entry_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hourglass.operators.learning import suggest_categories
-
     return suggest_categories(MonthlyRun(spark, data_dir).audited())
 
 
 def score_unusual_mentor_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hourglass.operators.scoring import mentor_day_features, score_mentor_days
-
     return score_mentor_days(mentor_day_features(_entries(spark, data_dir)))
 
 
 def late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows logged after the month closed, taken as the moment of the first export."""
-    from pyspark.sql import functions as F
-
     raw = _raw_entries(spark, data_dir)
     closed = raw.agg(F.min("exported_at")).first()[0]
     return checks.late_entries(raw, closed)
