@@ -43,9 +43,10 @@ def name_variants(time_entries: DataFrame, students: DataFrame) -> DataFrame:
     """Timesheet names grouped under the roster students whose names they are variants of.
 
     One row per (roster student, timesheet name) pair sharing a variant key:
-    the name's entry count, whether the exact lookup already matches it, and
-    how many distinct roster IDs share the key (more than one means the name
-    cannot be resolved safely).
+    the name's entry count, whether the exact lookup already matches it, how
+    many distinct roster IDs share the key (more than one means the name
+    cannot be resolved safely), and ``recoverable``: the exact lookup misses
+    the name and exactly one roster student owns its variant key.
     """
     names = normalize(time_entries).where(F.col("student_full_name").isNotNull()).groupBy(
         "student_full_name").agg(F.count(F.lit(1)).alias("n_entries"))
@@ -53,9 +54,14 @@ def name_variants(time_entries: DataFrame, students: DataFrame) -> DataFrame:
     roster = students.where(F.col("student_id").isNotNull() & F.col("student_name").isNotNull()).select(
         "student_id", "student_name", variant_key("student_name").alias("name_key")).distinct()
     candidates = roster.groupBy("name_key").agg(F.count_distinct("student_id").alias("n_candidates"))
-    pairs = names.join(roster, "name_key", "inner").join(candidates, "name_key", "inner")
+    exact = roster.select("name_key", fold(trim_spaces("student_name")).alias("_exact_key")).distinct()
+    looked_up = names.join(exact, fold(names["student_full_name"]) == exact["_exact_key"], "left_semi")
+    matched = looked_up.select("student_full_name", F.lit(True).alias("_found"))
+    pairs = (names.join(roster, "name_key", "inner").join(candidates, "name_key", "inner")
+             .join(matched, "student_full_name", "left"))
     return pairs.select(
         "name_key", "student_id", "student_name", "student_full_name", "n_entries",
         (fold("student_full_name") == fold(trim_spaces("student_name"))).alias("exact_match"),
         "n_candidates",
+        (F.col("_found").isNull() & (F.col("n_candidates") == 1)).alias("recoverable"),
     )

@@ -23,11 +23,11 @@ def test_name_variants_group_under_one_roster_student(spark):
             for i, (f, l) in enumerate([("Zoe", "Bronte"), ("Zoë", "Brontë"), ("ZOË", "Brontë"), ("Bo", "Kim")])]
     students = table(spark, "students", [("S1", "Zoë  Brontë", "M", "UK"), ("S2", "Bo Kim", "M", "UK"),
                                          ("S3", "Bo Kim", "M", "US")])
-    got = {(r.student_full_name, r.student_id): (r.exact_match, r.n_candidates)
+    got = {(r.student_full_name, r.student_id): (r.exact_match, r.n_candidates, r.recoverable)
            for r in name_variants(spark.createDataFrame(rows, TIME_ENTRIES), students).collect()}
-    assert got[("Zoe Bronte", "S1")] == (False, 1)
-    assert got[("Zoë Brontë", "S1")] == (False, 1)
-    assert got[("Bo Kim", "S2")] == (True, 2) and got[("Bo Kim", "S3")] == (True, 2)
+    assert got[("Zoe Bronte", "S1")] == (False, 1, True)
+    assert got[("Zoë Brontë", "S1")] == (False, 1, True)
+    assert got[("Bo Kim", "S2")] == (True, 2, False) and got[("Bo Kim", "S3")] == (True, 2, False)
 
 
 def test_the_extreme_day_scores_highest(spark):
