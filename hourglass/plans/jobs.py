@@ -391,8 +391,6 @@ def merge_entry_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     so a restart resumes at the first missing export and re-applying an
     export changes nothing.
     """
-
-
     raw = _raw_entries(spark, data_dir)
     root = run_folder(spark, "merge", [table_path(data_dir, "time_entries")])
     table = VersionedTable(spark, f"{root}/current", TIME_ENTRIES)

@@ -65,11 +65,6 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path, for code that writes with Python I/O."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 @lru_cache(maxsize=1)
 def code_version() -> str:
     """Digest of the library's source, so that changed code never reuses old stages."""

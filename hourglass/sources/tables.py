@@ -9,6 +9,7 @@ would deliver them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None,
 
 @dataclass(frozen=True)
 class Sources:
-    """The month's inputs as lazy DataFrames."""
+    """The month's inputs as lazy DataFrames, given explicitly."""
 
     time_entries: DataFrame
     students: DataFrame
@@ -82,13 +83,47 @@ class Sources:
     exempt_staff: DataFrame
 
 
-def load_sources(spark: SparkSession, data_dir: str) -> Sources:
-    """All six inputs. Meetings are kept exactly as stored; other text has tokens nulled."""
-    return Sources(
-        time_entries=read_table(spark, data_dir, "time_entries"),
-        students=read_table(spark, data_dir, "students"),
-        mentors=read_table(spark, data_dir, "mentors"),
-        meetings=read_table(spark, data_dir, "meetings", tokens_to_null=False),
-        extra_hours=read_table(spark, data_dir, "extra_hours"),
-        exempt_staff=read_table(spark, data_dir, "exempt_staff", tokens_to_null=False),
-    )
+class FolderSources:
+    """The month's inputs in one folder, each read when a job first uses it.
+
+    Reading a Parquet table resolves its schema from the file footers, so a
+    job that needs three of the six tables only pays for those three.
+    Meetings and the exempt staff list are kept exactly as stored; other text
+    has missing-value tokens nulled.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._data_dir = data_dir
+
+    def _read(self, name: str, tokens_to_null: bool = True) -> DataFrame:
+        return read_table(self._spark, self._data_dir, name, tokens_to_null=tokens_to_null)
+
+    @cached_property
+    def time_entries(self) -> DataFrame:
+        return self._read("time_entries")
+
+    @cached_property
+    def students(self) -> DataFrame:
+        return self._read("students")
+
+    @cached_property
+    def mentors(self) -> DataFrame:
+        return self._read("mentors")
+
+    @cached_property
+    def meetings(self) -> DataFrame:
+        return self._read("meetings", tokens_to_null=False)
+
+    @cached_property
+    def extra_hours(self) -> DataFrame:
+        return self._read("extra_hours")
+
+    @cached_property
+    def exempt_staff(self) -> DataFrame:
+        return self._read("exempt_staff", tokens_to_null=False)
+
+
+def load_sources(spark: SparkSession, data_dir: str) -> FolderSources:
+    """The six inputs of ``data_dir``, each read on first use."""
+    return FolderSources(spark, data_dir)
