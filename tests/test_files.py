@@ -1,4 +1,4 @@
-"""CSV and Excel round trips with awkward text, header handling and per-manager workbooks."""
+"""CSV and Excel round trips with awkward text, header handling, per-manager workbooks and month folders."""
 
 from __future__ import annotations
 
@@ -6,13 +6,16 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from hourglass.operators.prepare import prepare
+from hourglass.plans.monthly import MonthlyRun
 from hourglass.schemas import EXPORT_COLUMNS, TIME_ENTRIES
 from hourglass.sources import xlsx
 from hourglass.sources.files import put_file, read_csv, read_landing_folder, read_xlsx, write_csv
 from hourglass.sources.workbooks import workbook_sheet_counts, write_workbooks
-from hourglass.sources.tables import MissingColumnError
+from hourglass.sources.tables import MissingColumnError, load_sources, table_path
 
 # Made-up values chosen to break naive readers: quotes, commas, line breaks,
 # padding, Unicode, missing-value tokens and Excel's own escape syntax.
@@ -98,3 +101,15 @@ def test_landing_csv_missing_header_fails(spark, scratch):
     put_file(scratch, "a.csv", b"student_first,student_last\nAnn,Lee\n")
     with pytest.raises(Exception, match="missing column 'entry_label'"):
         read_landing_folder(spark, scratch).collect()
+
+
+def test_month_folder_is_read_table_by_table(spark, small_dir, scratch):
+    month = f"{scratch}/month"
+    for name in ("time_entries", "students", "mentors"):
+        spark.read.parquet(table_path(small_dir, name)).write.parquet(table_path(month, name))
+    full = load_sources(spark, small_dir)
+    expected = prepare(full.time_entries, full.students, full.mentors)
+    got = MonthlyRun(spark, month, work_dir=f"{scratch}/work").prepared()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    with pytest.raises(AnalysisException):
+        load_sources(spark, month).meetings
