@@ -7,6 +7,7 @@ from hourglass.operators.prepare import normalize, prepare
 from hourglass.operators.reports import mentor_payroll, part_time_workload, student_summary
 from hourglass.plans.monthly import MonthlyRun
 from hourglass.plans.workspace import is_complete
+from hourglass.session import shuffle_partitions_for
 from hourglass.sources.tables import load_sources, read_table
 
 
@@ -77,3 +78,11 @@ def test_fused_plan_equals_staged_run(spark, small_dir, scratch):
     _, _, audited = _stages(spark, small_dir)
     staged = MonthlyRun(spark, small_dir, work_dir=f"{scratch}/run").audited()
     assert sorted(map(tuple, audited.collect()), key=repr) == sorted(map(tuple, staged.collect()), key=repr)
+
+
+def test_shuffle_partitions_follow_the_input_size():
+    gib = 1024 ** 3
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(100 * gib) == 400
+    assert shuffle_partitions_for(100 * 1024 * gib) == 409_600
+    assert shuffle_partitions_for(256 * 1024 ** 2 + 1, minimum=1) == 2
