@@ -29,7 +29,7 @@ from hourglass.schemas import (
 )
 from hourglass.sources.reports import read_report, write_report
 from hourglass.sources.stage import read_stage, read_stage_as_next, write_stage
-from hourglass.sources.tables import FolderSources, Sources, load_sources, table_path
+from hourglass.sources.tables import InputTables, load_sources, table_path
 
 INPUT_TABLES = ("time_entries", "students", "mentors", "meetings", "extra_hours", "exempt_staff")
 REPORTS = (REPORT_WORKLOAD, REPORT_NO_SHOWS, REPORT_PAYROLL, REPORT_STUDENTS)
@@ -43,7 +43,7 @@ class MonthlyRun:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                 cfg: AuditConfig = DEFAULT_CONFIG, sources: Sources | FolderSources | None = None):
+                 cfg: AuditConfig = DEFAULT_CONFIG, sources: InputTables | None = None):
         self.spark = spark
         self.cfg = cfg
         self.sources = sources or load_sources(spark, data_dir)

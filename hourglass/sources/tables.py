@@ -124,6 +124,10 @@ class FolderSources:
         return self._read("exempt_staff", tokens_to_null=False)
 
 
+# Either kind of input set; jobs only read the six table attributes.
+InputTables = Sources | FolderSources
+
+
 def load_sources(spark: SparkSession, data_dir: str) -> FolderSources:
     """The six inputs of ``data_dir``, each read on first use."""
     return FolderSources(spark, data_dir)

@@ -23,7 +23,7 @@ from hourglass.operators import audit as audit_ops
 from hourglass.operators import exports as export_ops
 from hourglass.operators.prepare import prepare
 from hourglass.schemas import ENTRIES, TIME_ENTRIES
-from hourglass.sources.tables import FolderSources, Sources, select_declared
+from hourglass.sources.tables import InputTables, select_declared
 from hourglass.streaming.tables import VersionedTable
 
 
@@ -39,7 +39,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "update") -> N
     query.awaitTermination()
 
 
-def _audit_input_stream(spark: SparkSession, source: str, s: Sources | FolderSources, cfg: AuditConfig) -> DataFrame:
+def _audit_input_stream(spark: SparkSession, source: str, s: InputTables, cfg: AuditConfig) -> DataFrame:
     entries = export_stream(spark, source)
     prepared = prepare(entries, s.students, s.mentors, cfg)
     return audit_ops.audit_input_flagged(prepared, s.exempt_staff, cfg)
@@ -80,7 +80,7 @@ DAILY_STATE = StructType([
 ])
 
 
-def stream_daily_hours(spark: SparkSession, source: str, sources: Sources | FolderSources, target: str, checkpoint: str,
+def stream_daily_hours(spark: SparkSession, source: str, sources: InputTables, target: str, checkpoint: str,
                        cfg: AuditConfig = DEFAULT_CONFIG) -> VersionedTable:
     """Keep the daily totals of every non-exempt logger current as entries stream in."""
     entries = _audit_input_stream(spark, source, sources, cfg)
@@ -110,7 +110,7 @@ def part_time_workload_from_daily(daily: DataFrame, mentors: DataFrame,
 NO_SHOW_STATE = StructType([StructField("ps_number", StringType()), StructField("no_show_count", LongType())])
 
 
-def stream_no_show_counts(spark: SparkSession, source: str, sources: Sources | FolderSources, target: str, checkpoint: str,
+def stream_no_show_counts(spark: SparkSession, source: str, sources: InputTables, target: str, checkpoint: str,
                           cfg: AuditConfig = DEFAULT_CONFIG) -> VersionedTable:
     """Keep per-profile no-show counts current as entries stream in."""
     entries = audit_ops.with_profile(_audit_input_stream(spark, source, sources, cfg))
@@ -131,7 +131,7 @@ def repeat_no_shows_from_counts(counts: DataFrame, cfg: AuditConfig = DEFAULT_CO
 TOTAL_STATE = StructType([StructField("ps_number", StringType()), StructField("total_hours", DecimalType(38, 10))])
 
 
-def stream_audit(spark: SparkSession, source: str, sources: Sources | FolderSources, target: str, checkpoint: str,
+def stream_audit(spark: SparkSession, source: str, sources: InputTables, target: str, checkpoint: str,
                  cfg: AuditConfig = DEFAULT_CONFIG) -> tuple[str, VersionedTable]:
     """Audit entries as exports arrive.
 
