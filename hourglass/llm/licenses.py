@@ -94,8 +94,10 @@ def scan(docs: DataFrame, known: DataFrame | None = None, id_column: str = "doc_
     text = text_of(text_column)
     # Only a line that speaks of a licence can be a notice; most lines end here, before any digest.
     notices = F.filter(F.split(text, "\n"), lambda line: F.lower(line).rlike("licen[cs]e"))
+    # Rows are numbered before their lines are told apart.
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.md5(canonical(text)).alias("digest"),
-                       F.explode_outer(F.transform(notices, lambda line: F.md5(canonical(line)))).alias("line"))
+                       F.transform(notices, lambda line: F.md5(canonical(line))).alias("lines"))
+    rows = rows.select("row", "id", "digest", F.explode_outer("lines").alias("line"))
     lines = known.select(F.col("digest").alias("line"), F.col("license").alias("notice"))
     found = rows.join(lines, "line", "left").groupBy("row", "id", "digest").agg(F.array_sort(F.collect_set("notice")).alias("notices"))
     return found.join(known, "digest", "left").select("id", "digest", "license", "notices")

@@ -40,8 +40,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path and verdict of every page's address."""
-    rules = SITE_RULES + [urls.word_rule(w) for w in urls.UNWANTED_HOSTS]
-    return urls.judge(read(spark, folder, "pages"), rules).withColumnRenamed("id", "page_id")
+    return urls.judge(read(spark, folder, "pages"), SITE_RULES + urls.UNWANTED).withColumnRenamed("id", "page_id")
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,13 +40,14 @@ def site_rule(site: str, verdict: str) -> Rule:
     return Rule(site, f"*.{site}**", verdict)
 
 
-def word_rule(word: str, verdict: str = BLOCK) -> Rule:
-    """A rule for hosts with a word in their name. It has no name, so that any named rule is longer."""
-    return Rule("", f"*{word}*/**", verdict)
+def word_rules(word: str, verdict: str = BLOCK) -> list[Rule]:
+    """Rules for hosts with a word in their name, with and without a path. They have no name, so that any named rule is longer."""
+    return [Rule("", f"*{word}*", verdict), Rule("", f"*{word}*/**", verdict)]
 
 
 # Words in host names that stand for pages nobody wants in a corpus.
 UNWANTED_HOSTS = ("adult", "porn", "xxx", "casino", "free-bets", "cheap-pills", "viagra", "ads-track", "spam-farm")
+UNWANTED = [rule for word in UNWANTED_HOSTS for rule in word_rules(word)]
 
 
 class Automaton:
