@@ -6,7 +6,6 @@ whole-stage code generation and never call back into Python.
 
 from hourglass.functions.dates import is_date_like
 from hourglass.functions.labels import (
-    contains_any,
     is_admin_profile,
     is_no_show,
     is_no_show_or_missed,
@@ -24,7 +23,6 @@ from hourglass.functions.text import fold, full_name, has, trim_spaces
 
 __all__ = [
     "blank_to_null",
-    "contains_any",
     "exact_hours",
     "exact_sum",
     "fold",

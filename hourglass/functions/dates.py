@@ -16,10 +16,10 @@ _TIME = (
 # YYYY-MM-DD with month 01-12 and day 01-31 (no calendar check), optionally
 # followed by a space or 'T' and a time; or a bare time.
 DATE_OR_TIME = (
-    r"^(?:[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?:[ T]" + _TIME + r")?|" + _TIME + r")$"
+    r"^(?:[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?:[ T]" + _TIME + r")?|" + _TIME + r")\z"
 )
 # A plain non-negative decimal number, read as a Julian day number.
-PLAIN_NUMBER = r"^(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER = r"^(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 # Julian day numbers are valid from 0 up to, but not including, this value.
 MAX_JULIAN_DAY = 5373484.5
 

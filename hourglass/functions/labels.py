@@ -13,11 +13,6 @@ from hourglass.config import DEFAULT_CONFIG, AuditConfig
 from hourglass.functions.text import fold, has
 
 
-def contains_any(c: Column | str, words: tuple[str, ...] | list[str]) -> Column:
-    """Case-folded substring test against a list of words."""
-    return has(c, *words)
-
-
 def is_no_show(label: Column | str, cfg: AuditConfig = DEFAULT_CONFIG) -> Column:
     """A strict no-show label: it contains one of the no-show words."""
     return has(label, *cfg.no_show_words)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -11,12 +11,13 @@ from hourglass.functions.text import trim_spaces
 # Longest leading integer, and longest leading decimal number with an optional exponent.
 INT_PREFIX = r"^[+-]?[0-9]+"
 DECIMAL_PREFIX = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-INT_WHOLE = INT_PREFIX + "$"
-DECIMAL_WHOLE = DECIMAL_PREFIX + "$"
+INT_WHOLE = INT_PREFIX + r"\z"
+DECIMAL_WHOLE = DECIMAL_PREFIX + r"\z"
 
 # Hours are summed as decimals so that thresholds like 3.5 compare exactly and
-# the result does not depend on partitioning. 20 integer and 10 fraction digits.
-HOURS_DECIMAL = DecimalType(30, 10)
+# the result does not depend on partitioning. 18 fraction digits hold every digit of a
+# double in the range of working hours.
+HOURS_DECIMAL = DecimalType(38, 18)
 
 
 def _col(c: Column | str) -> Column:
@@ -52,6 +53,16 @@ def exact_hours(c: Column | str) -> Column:
     return _col(c).try_cast(HOURS_DECIMAL)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Exact decimal sum of a double column, returned as double (NULL if all NULL)."""
-    return F.sum(exact_hours(c)).cast("double")
+def exact_sum(c: Column | str, window: WindowSpec | None = None) -> Column:
+    """Exact sum of a double column per group, or over ``window``; NULL if all are NULL.
+
+    Groups with a value or a total too large for :data:`HOURS_DECIMAL` are
+    summed as doubles, so that no value is left out.
+    """
+    def over(total: Column) -> Column:
+        return total if window is None else total.over(window)
+
+    value = _col(c).cast("double")
+    exact = exact_hours(value)
+    too_large = over(F.count_if(value.isNotNull() & exact.isNull())) > 0
+    return F.coalesce(F.when(~too_large, over(F.try_sum(exact)).cast("double")), over(F.sum(value)))

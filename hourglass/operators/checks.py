@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from hourglass import config as C
 from hourglass.config import DEFAULT_CONFIG, AuditConfig
 from hourglass.functions import (
-    exact_hours,
     exact_sum,
     fold,
     has,
@@ -33,7 +32,7 @@ from hourglass.functions import (
     null_tokens,
     trim_spaces,
 )
-from hourglass.operators.audit import AUDIT_INPUT_CTES, AUDITED_CTES, _NS, _NSM, _TIME, with_profile
+from hourglass.operators.audit import AUDIT_INPUT_CTES, _NS, _NSM, _TIME, with_profile
 from hourglass.operators.prepare import PREPARED_CTES, _tokens_sql, normalize
 
 ROW_COLUMNS = ("ps_number", "student_full_name", "entry_label", "entry_date", "minutes", "hours", "logged_by")
@@ -125,7 +124,7 @@ def student_hour_totals(entries: DataFrame) -> DataFrame:
 def students_over_hour_limit(entries: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Student profiles whose exact month total exceeds the per-student limit."""
     grouped = with_profile(entries).groupBy(F.col("ps2").alias("ps_number")).agg(
-        F.sum(exact_hours("hours")).alias("_total"), F.count(F.lit(1)).alias("n_entries"))
+        exact_sum("hours").alias("_total"), F.count(F.lit(1)).alias("n_entries"))
     over = grouped.where(F.col("ps_number").isNotNull() & ~is_admin_profile("ps_number")
                          & (F.col("_total") > F.lit(Decimal(str(cfg.max_student_hours)))))
     return over.select("ps_number", F.col("_total").cast("double").alias("total_hours"), "n_entries")
@@ -255,7 +254,7 @@ def remark_summary_by_manager(audited: DataFrame) -> DataFrame:
 _T = _tokens_sql
 _ROWS = ", ".join(ROW_COLUMNS)
 _PS2_ROWS = "ps2 AS ps_number, " + ", ".join(_PS2_ROW_COLUMNS)
-_DEC = "CAST({} AS DECIMAL(30, 10))"
+_DEC = "CAST({} AS DECIMAL(38, 18))"
 _E = "WITH " + AUDIT_INPUT_CTES
 
 
@@ -383,7 +382,7 @@ def parse_durations(time_entries: DataFrame) -> DataFrame:
 
 # An ISO date, month 01-12 and day 01-31, optionally followed by a time of day.
 ISO_DATE_TEXT = (r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
-                 r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$")
+                 r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z")
 
 
 def previous_month(entries: DataFrame, as_of) -> DataFrame:
@@ -466,16 +465,3 @@ WITH t AS (
 SELECT entry_id, exported_at, logged_by, minutes, hours, round(minutes / 60.0, 2) AS implied_hours
 FROM t WHERE abs(hours - round(minutes / 60.0, 2)) > 0.010000001
 """
-
-_AUDITED = "WITH " + AUDITED_CTES
-
-CATEGORY_HOURS_SQL = _AUDITED + f"""
-SELECT logged_by, category, COUNT(*) AS n_entries, CAST(SUM({_DEC.format('hours')}) AS DOUBLE) AS total_hours
-FROM audited GROUP BY logged_by, category
-"""
-
-REMARK_SUMMARY_SQL = _AUDITED + f"""
-SELECT regional_manager, audit_remark, COUNT(*) AS n_entries,
-       CAST(SUM({_DEC.format('hours')}) AS DOUBLE) AS total_hours
-FROM audited GROUP BY regional_manager, audit_remark
-"""

@@ -77,8 +77,7 @@ def held_out_accuracy(model: CategoryModel, held_out: DataFrame) -> float:
 
 def suggest_categories(audited: DataFrame, max_iter: int = 30) -> DataFrame:
     """Suggested categories for the entries the rules left uncategorised."""
-    training, _ = split_known(audited)
-    model = fit_category_model(training, max_iter)
+    model = fit_category_model(audited.where(F.col("category").isNotNull()), max_iter)
     missing = audited.where(F.col("category").isNull())
     return predict_category(model, missing).select(
         "ps_number", "student_full_name", "entry_label", "entry_date", "minutes", "hours", "logged_by",

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from hourglass import config as C
 from hourglass.config import DEFAULT_CONFIG, AuditConfig
 from hourglass.functions import exact_hours, exact_sum, is_admin_profile, is_no_show_or_missed
-from hourglass.functions.numbers import HOURS_DECIMAL
 from hourglass.operators.audit import AUDIT_INPUT_CTES, _NS, _NSM
 from hourglass.operators.prepare import _tokens_sql
 
@@ -88,11 +87,9 @@ def billable_split(audited: DataFrame, by: tuple[str, ...] = ("logged_by",)) ->
 
     Rows with a NULL flag count in neither total.
     """
-    hours = exact_hours("hours")
-    zero = F.lit(0).cast(HOURS_DECIMAL)
     return audited.groupBy(*by).agg(
-        F.sum(F.when(F.col("billable") == F.lit(C.BILLABLE), hours).otherwise(zero)).alias("billable_hours"),
-        F.sum(F.when(F.col("billable") == F.lit(C.NON_BILLABLE), hours).otherwise(zero))
+        exact_sum(F.when(F.col("billable") == F.lit(C.BILLABLE), F.col("hours")).otherwise(0.0)).alias("billable_hours"),
+        exact_sum(F.when(F.col("billable") == F.lit(C.NON_BILLABLE), F.col("hours")).otherwise(0.0))
         .alias("non_billable_hours"),
     )
 
@@ -108,30 +105,32 @@ def mentor_payroll(audited: DataFrame, students: DataFrame, mentors: DataFrame,
     per_manager = billable_split(audited, ("logged_by", "regional_manager"))
     logger = Window.partitionBy("logged_by")
     totals = per_manager.withColumns({
-        "billable_hours": F.sum("billable_hours").over(logger),
-        "non_billable_hours": F.sum("non_billable_hours").over(logger),
+        "billable_hours": exact_sum("billable_hours", logger),
+        "non_billable_hours": exact_sum("non_billable_hours", logger),
     })
     status = mentors.select(F.col("mentor").alias("logged_by"),
                             F.col("mentor_status").alias("employment_type")).distinct()
     caseload = students_per_mentor(students).withColumnRenamed("mentor", "logged_by")
     requests = extra_hours.groupBy(F.col("mentor").alias("logged_by")).agg(
-        F.sum(exact_hours("requested_hours")).alias("_requested"))
+        exact_sum("requested_hours").alias("_requested"))
     rows = (totals.join(status, "logged_by", "left")
             .join(caseload, "logged_by", "left")
             .join(requests, "logged_by", "left"))
-    total = F.col("billable_hours") + F.col("non_billable_hours")
+    exact = exact_hours("billable_hours") + exact_hours("non_billable_hours")
+    total = F.coalesce(exact.cast("double"), F.col("billable_hours") + F.col("non_billable_hours"))
     standard = F.col("student_count").cast("decimal(20,0)") * F.lit(Decimal(str(cfg.hours_per_student)))
+    standard = standard.cast("double")
     return rows.select(
         F.col("logged_by").alias("mentor"),
         "employment_type",
         "regional_manager",
         F.col("student_count").cast("bigint").alias("student_count"),
-        standard.cast("double").alias("standard_hours"),
+        standard.alias("standard_hours"),
         F.lit("").alias("total_time"),
-        F.col("billable_hours").cast("double").alias("billable_hours"),
-        F.col("non_billable_hours").cast("double").alias("non_billable_hours"),
-        total.cast("double").alias("total_hours"),
-        F.when(total < standard, total).otherwise(standard).cast("double").alias("capped_hours"),
+        "billable_hours",
+        "non_billable_hours",
+        total.alias("total_hours"),
+        F.when(total < standard, total).otherwise(standard).alias("capped_hours"),
         F.coalesce(F.col("_requested"), F.lit(0)).cast("double").alias("requested_hours"),
         F.lit("").alias("total_payment"),
         F.lit("").alias("hq_remark"),
@@ -145,9 +144,9 @@ def _student_hours(audited: DataFrame, students: DataFrame) -> DataFrame:
     as joining every entry to the roster, repeated roster rows included.
     """
     per_profile = audited.where(F.col("ps_number").isNotNull()).groupBy("ps_number").agg(
-        F.sum(exact_hours("hours")).alias("_hours"))
+        exact_sum("hours").alias("_hours"))
     pairs = students.join(per_profile, students["student_id"] == per_profile["ps_number"], "left")
-    return pairs.groupBy("student_id", "student_name", "country").agg(F.sum("_hours").alias("_hours"))
+    return pairs.groupBy("student_id", "student_name", "country").agg(exact_sum("_hours").alias("_hours"))
 
 
 def advising_hours(audited: DataFrame, students: DataFrame) -> DataFrame:
@@ -186,15 +185,14 @@ def country_advising_hours(advising: DataFrame) -> DataFrame:
     """Advising hours and distinct students per destination country."""
     return advising.groupBy("country").agg(
         F.count_distinct("student_id").alias("n_students"),
-        F.sum(F.coalesce(exact_hours("advising_hours"), F.lit(0).cast(HOURS_DECIMAL)))
-        .cast("double").alias("advising_hours"),
+        exact_sum(F.coalesce("advising_hours", F.lit(0.0))).alias("advising_hours"),
     )
 
 
 # --- expected-result SQL (DuckDB) -----------------------------------------------
 
 _T = _tokens_sql
-_DEC = "CAST({} AS DECIMAL(30, 10))"
+_DEC = "CAST({} AS DECIMAL(38, 18))"
 
 _DAILY_CTE = f""",
 daily AS (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.config import DEFAULT_CONFIG, AuditConfig
-from hourglass.functions import exact_hours, has, is_no_show_or_missed
+from hourglass.functions import exact_sum, has, is_no_show_or_missed
 
 FEATURES = ("n_entries", "total_hours", "no_show_share", "session_share")
 # A logger needs this many days before its days can be scored.
@@ -24,7 +24,7 @@ def mentor_day_features(entries: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -
     rows = entries.where(F.col("logged_by").isNotNull() & ~F.col("is_exempt"))
     return rows.groupBy("logged_by", "entry_date").agg(
         F.count(F.lit(1)).alias("n_entries"),
-        F.sum(exact_hours("hours")).cast("double").alias("total_hours"),
+        exact_sum("hours").alias("total_hours"),
         F.avg(F.when(is_no_show_or_missed("entry_label", cfg), 1.0).otherwise(0.0)).alias("no_show_share"),
         F.avg(F.when(has("entry_label", *cfg.session_words), 1.0).otherwise(0.0)).alias("session_share"),
     )

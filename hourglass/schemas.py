@@ -84,12 +84,6 @@ SOURCE_HEADERS: dict[str, dict[str, str]] = {
 }
 
 # Display headers of each written table, in column order.
-ENTRY_HEADERS: dict[str, str] = {
-    "ps_number": "PS Number", "student_full_name": "Student Full Name", "entry_label": "Entry Label",
-    "entry_date": "Date", "minutes": "Duration in minutes", "hours": "Duration in hours",
-    "billable": "Billable / Non Billable", "category": "Category", "logged_by": "Logged by",
-    "regional_manager": "Regional Manager", "audit_remark": "Audit Remark",
-}
 WORKLOAD_HEADERS: dict[str, str] = {
     "logged_by": "Logged by", "entry_date": "Date", "total_minutes": "Total minutes",
     "total_hours": "Total hours", "regional_manager": "Regional Manager", "hq_remark": "HQ Remark",

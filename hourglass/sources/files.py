@@ -62,7 +62,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = TIME_ENTRIES,
     around values are kept. Text equal to a missing-value token becomes NULL.
     """
     raw = (spark.read.option("header", True).option("multiLine", True).option("quote", '"')
-           .option("escape", '"').option("inferSchema", False).option("mode", "FAILFAST")
+           .option("escape", '"').option("inferSchema", False).option("enforceSchema", False).option("mode", "FAILFAST")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     by_lower = {c.strip().lower(): c for c in raw.columns}

@@ -47,21 +47,20 @@ def select_declared(df: DataFrame, schema: StructType, table: str, columns=None,
     return df.select(*exprs)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread an input that the file layout leaves on fewer tasks than the cluster has cores.
-
-    A large input already arrives in many splits and is left alone; a small
-    one stored as a single row group is hash-partitioned by ``keys`` (all
-    columns by default), so the per-row rules that follow run on every core
-    instead of one. Call it after selecting the columns a job needs, so the
-    scan stays pruned.
+# An input in no more splits than this is spread over all cores.
+FEW_SPLITS = 4
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that is stored in very few splits over all cores.
+
+    Rows are dealt out in turn, so repeated rows and keys don't meet in one
+    task. Larger inputs are left alone. Call it after selecting the columns a
+    job needs, so the scan stays pruned.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming or df.rdd.getNumPartitions() > FEW_SPLITS:
         return df
-    return df.repartition(cores, *(keys or df.columns))
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns=None,

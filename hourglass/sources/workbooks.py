@@ -66,8 +66,9 @@ def write_workbooks(sheets: Mapping[str, tuple[DataFrame, Mapping[str, str], tup
                       {"ignoreNullFields": "false"}).alias("_row"),
         )
         tagged = part if tagged is None else tagged.unionByName(part)
-    counts = tagged.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
-    n_parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(ROWS_PER_PART))).cast("long")
+    sizes = tagged.groupBy("_key", "_sheet").agg(F.count(F.lit(1)).alias("_n"))
+    counts = sizes.groupBy("_key").agg(F.max("_n").alias("_n"))  # the fullest sheet decides
+    n_parts = F.when(F.col("_n") < xlsx.MAX_SHEET_ROWS, 1).otherwise(F.ceil(F.col("_n") / F.lit(ROWS_PER_PART))).cast("long")
     parts = counts.select(F.col("_key").alias("_pkey"), n_parts.alias("_parts"))
     keyed = tagged.join(parts, F.col("_key").eqNullSafe(F.col("_pkey")), "left").drop("_pkey")
     keyed = keyed.withColumn("_part", F.pmod(F.xxhash64("_row", "_order"), F.col("_parts")))

@@ -32,7 +32,7 @@ MAX_SHEET_ROWS = 1_048_576
 # Built-in number formats that display a date or time.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
-_ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+_ILLEGAL_XML = re.compile("[\x00-\x08\x0b-\x1f￾￿]")
 _EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hourglass import config as C
 from hourglass.config import DEFAULT_CONFIG, AuditConfig
@@ -76,7 +76,7 @@ def _upsert_keys(table: VersionedTable, keys: list[str]):
 
 DAILY_STATE = StructType([
     StructField("logged_by", StringType()), StructField("entry_date", StringType()),
-    StructField("total_minutes", LongType()), StructField("total_hours", DecimalType(38, 10)),
+    StructField("total_minutes", LongType()), StructField("total_hours", HOURS_DECIMAL),
 ])
 
 
@@ -87,7 +87,7 @@ def stream_daily_hours(spark: SparkSession, source: str, sources: InputTables, t
     daily = (entries.where(F.col("logged_by").isNotNull() & ~F.col("is_exempt"))
              .groupBy("logged_by", "entry_date")
              .agg(F.sum("minutes").alias("total_minutes"),
-                  F.sum(exact_hours("hours")).cast(DecimalType(38, 10)).alias("total_hours")))
+                  F.sum(exact_hours("hours")).alias("total_hours")))
     table = VersionedTable(spark, target, DAILY_STATE)
     _run(daily, _upsert_keys(table, ["logged_by", "entry_date"]), checkpoint)
     return table
@@ -128,7 +128,7 @@ def repeat_no_shows_from_counts(counts: DataFrame, cfg: AuditConfig = DEFAULT_CO
 
 # --- the audit ------------------------------------------------------------------------
 
-TOTAL_STATE = StructType([StructField("ps_number", StringType()), StructField("total_hours", DecimalType(38, 10))])
+TOTAL_STATE = StructType([StructField("ps_number", StringType()), StructField("total_hours", HOURS_DECIMAL)])
 
 
 def stream_audit(spark: SparkSession, source: str, sources: InputTables, target: str, checkpoint: str,
@@ -151,8 +151,8 @@ def stream_audit(spark: SparkSession, source: str, sources: InputTables, target:
         stored.write.mode("overwrite").parquet(f"{rows_root}/batch={batch_id}")
         fresh = batch.groupBy("ps_number").agg(F.sum(exact_hours("hours")).alias("total_hours"))
         base = totals.read(before=batch_id)
-        merged = base.unionByName(fresh.select("ps_number", F.col("total_hours").cast(DecimalType(38, 10))))
-        summed = merged.groupBy("ps_number").agg(F.sum("total_hours").cast(DecimalType(38, 10))
+        merged = base.unionByName(fresh.select("ps_number", F.col("total_hours").cast(HOURS_DECIMAL)))
+        summed = merged.groupBy("ps_number").agg(F.sum("total_hours").cast(HOURS_DECIMAL)
                                                  .alias("total_hours"))
         totals.write(summed, batch_id)
         batch.unpersist()

@@ -9,6 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hourglass.functions.dates import is_date_like
+from hourglass.functions.numbers import exact_sum, is_clean_decimal, is_clean_integer
 from hourglass.functions import is_date_like, lenient_float, lenient_int, null_tokens
 
 
@@ -80,3 +82,16 @@ def _python_float(text):
                 max_size=200))
 def test_lenient_float_matches_brute_force(spark, values):
     assert _eval(spark, values, lenient_float) == [_python_float(v) for v in values]
+
+
+def test_hour_sums_are_exact_at_the_limits(spark):
+    groups = {"at": [40, 40, 40, 90], "over": [40, 40, 40, 91], "day": [40] * 12}
+    rows = [(k, m / 60) for k, minutes in groups.items() for m in minutes] + [("huge", 1e21), ("huge", 1.0), ("none", None)]
+    sums = spark.createDataFrame(rows, "k string, hours double").groupBy("k").agg(exact_sum("hours").alias("total"))
+    found = {r["k"]: r["total"] for r in sums.collect()}
+    assert found["at"] <= 3.5 < found["over"] and found["day"] <= 8 and found["huge"] == 1e21 and found["none"] is None
+
+
+def test_whole_text_patterns_reject_a_trailing_newline(spark):
+    df = spark.createDataFrame([("2026-06-03\n", "30\n")], "day string, minutes string")
+    assert tuple(df.select(is_date_like("day"), is_clean_integer("minutes"), is_clean_decimal("minutes")).first()) == (False, False, False)
