@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 from hourglass.llm.common import cut_lineage, text_of, words_of
 from hourglass.operators.lookup import small_side
 
-ROWS_PER_BLOCK = 1 << 16
+ROWS_PER_BLOCK = 1 << 12
 # Finish times are near 1 where the budget ends; what is far beyond shares a block.
 LAST_TIME = 4.0
 
