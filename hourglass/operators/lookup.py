@@ -5,22 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Entries whose lookup key is NULL can never match; they are spread over this
-# many join keys instead of all meeting in one task.
-NULL_KEY_BUCKETS = 1024
-
 
 def left_lookup(entries: DataFrame, key: Column, lookup: DataFrame, lookup_key: str) -> DataFrame:
     """Left-join ``lookup`` on ``key``; every matching lookup row adds a row.
 
     Rows with a NULL key keep NULL lookup columns. They are given a spread,
-    never-matching join key (a flag the lookup side never has, plus a hash
-    bucket), so a NULL key held by a third of the rows does not land in a
-    single task; hot non-NULL keys are split by adaptive skew-join handling.
+    never-matching join key (a flag the lookup side never has, plus a hash of
+    the row), so a NULL key held by a third of the rows spreads over however
+    many tasks there are; hot non-NULL keys are split by adaptive skew-join
+    handling.
     """
     missing = key.isNull()
-    bucket = F.pmod(F.xxhash64(*entries.columns), F.lit(NULL_KEY_BUCKETS)).cast("string")
-    keyed = entries.withColumns({"_k": F.when(missing, bucket).otherwise(key), "_kn": missing})
+    spread = F.xxhash64(*entries.columns).cast("string")
+    keyed = entries.withColumns({"_k": F.when(missing, spread).otherwise(key), "_kn": missing})
     right = lookup.where(F.col(lookup_key).isNotNull()).withColumns(
         {"_rk": F.col(lookup_key), "_rkn": F.lit(False)}).drop(lookup_key)
     joined = keyed.join(right, (keyed["_k"] == right["_rk"]) & (keyed["_kn"] == right["_rkn"]), "left")

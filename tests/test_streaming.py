@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from hourglass import config as C
 from hourglass.operators.audit import audit, audit_input_flagged
 from hourglass.operators.exports import merge_exports
 from hourglass.operators.prepare import prepare
 from hourglass.operators.reports import daily_hours, repeat_no_shows
-from hourglass.sources.tables import load_sources, read_table
+from hourglass.schemas import TIME_ENTRIES
+from hourglass.sources.tables import Sources, load_sources, read_table
 from hourglass.streaming import jobs as S
+from tests.helpers import exempt_staff, table
+
+FIRST = dt.datetime(2026, 7, 1, 6, tzinfo=dt.timezone.utc)
+LATER = dt.datetime(2026, 7, 6, 6, tzinfo=dt.timezone.utc)
 
 
 def _replay(spark, data_dir, folder, parts):
@@ -49,44 +57,40 @@ def test_stream_jobs_match_batch(spark, small_dir, scratch):
     assert _rows(S.audited_view(spark, rows_root, totals)) == _rows(audited)
 
 
-def test_late_export_updates_a_reported_day(spark, small_dir, scratch):
-    raw = _replay(spark, small_dir, f"{scratch}/src", 2)
-    s = load_sources(spark, small_dir)
-    source = f"{scratch}/src/export-*"
-    first = S.stream_daily_hours(spark, source, s, f"{scratch}/daily", f"{scratch}/cp")
-    before = first.read().count()
-    raw.limit(5).write.parquet(f"{scratch}/src/export-9999")
-    after = S.stream_daily_hours(spark, source, s, f"{scratch}/daily", f"{scratch}/cp").read()
-    assert after.count() == before
-    assert after.agg({"total_minutes": "sum"}).first()[0] >= first.read().agg({"total_minutes": "sum"}).first()[0]
+def _export(spark, rows, at):
+    """Made-up entries of one mentor and day: (entry_id, minutes)."""
+    return spark.createDataFrame([(i, "Ann", "Lee", "Email", "2026-06-03", m, str(int(m) / 60), "Billable",
+                                   "Mentor A", at, at) for i, m in rows], TIME_ENTRIES)
 
 
-def test_late_entry_revises_earlier_rows_of_its_student(spark, scratch):
-    import datetime as dt
+def _one_mentor(spark):
+    students = table(spark, "students", [("ID1", "Ann Lee", "Mentor A", "UK")])
+    mentors = table(spark, "mentors", [("Mentor A", "RM 1", "Part Time")])
+    return Sources(_export(spark, [], FIRST), students, mentors, table(spark, "meetings", []),
+                   table(spark, "extra_hours", []), exempt_staff(spark))
 
-    from hourglass import config as C
-    from hourglass.schemas import TIME_ENTRIES
-    from hourglass.sources.tables import Sources
-    from tests.helpers import exempt_staff, table
 
-    t1 = dt.datetime(2026, 7, 1, 6, tzinfo=dt.timezone.utc)
-    t2 = dt.datetime(2026, 7, 6, 6, tzinfo=dt.timezone.utc)
+def test_late_export_updates_a_reported_day(spark, scratch):
+    sources, source = _one_mentor(spark), f"{scratch}/src/export-*"
 
-    def export(rows, at):
-        return spark.createDataFrame([(i, "Ann", "Lee", "Email", "2026-06-03", m, str(int(m) / 60), "Billable",
-                                       "Mentor A", at, at) for i, m in rows], TIME_ENTRIES)
+    def workload():
+        daily = S.stream_daily_hours(spark, source, sources, f"{scratch}/daily", f"{scratch}/cp").read()
+        report = S.part_time_workload_from_daily(daily, sources.mentors)
+        return [(r.logged_by, r.entry_date, r.total_hours, r.hq_remark) for r in report.collect()]
 
-    export([(1, "120"), (2, "60")], t1).coalesce(1).write.parquet(f"{scratch}/src/export-0000")
-    students = table(spark, "students", [("ID1", "Ann Lee", "Mentor A", "UK")])
-    mentors = table(spark, "mentors", [("Mentor A", "RM 1", "Part Time")])
-    empty = table(spark, "meetings", [])
-    sources = Sources(export([], t1), students, mentors, empty, table(spark, "extra_hours", []),
-                      exempt_staff(spark))
-    source = f"{scratch}/src/export-*"
+    _export(spark, [(1, "420"), (2, "60")], FIRST).coalesce(1).write.parquet(f"{scratch}/src/export-0000")
+    assert workload() == [("Mentor A", "2026-06-03", 8.0, None)]
+    _export(spark, [(3, "45")], LATER).coalesce(1).write.parquet(f"{scratch}/src/export-0001")
+    assert workload() == [("Mentor A", "2026-06-03", 8.75, C.R_DAILY)]
+
+
+def test_late_entry_revises_earlier_rows_of_its_student(spark, scratch):
+    _export(spark, [(1, "120"), (2, "60")], FIRST).coalesce(1).write.parquet(f"{scratch}/src/export-0000")
+    sources, source = _one_mentor(spark), f"{scratch}/src/export-*"
     rows, totals = S.stream_audit(spark, source, sources, f"{scratch}/audit", f"{scratch}/cp")
     assert {r.audit_remark for r in S.audited_view(spark, rows, totals).collect()} == {None}
 
-    export([(3, "45")], t2).coalesce(1).write.parquet(f"{scratch}/src/export-0001")
+    _export(spark, [(3, "45")], LATER).coalesce(1).write.parquet(f"{scratch}/src/export-0001")
     rows, totals = S.stream_audit(spark, source, sources, f"{scratch}/audit", f"{scratch}/cp")
     remarks = [r.audit_remark for r in S.audited_view(spark, rows, totals).collect()]
     assert remarks == [C.R_TOTAL] * 3
