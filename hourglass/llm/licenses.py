@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 from hourglass.llm.common import text_of
 
-# Lines that name a copyright holder, and closing remarks; they say nothing about the terms.
-COPYRIGHT_LINE = r"(?m)^\W*(copyright\b|\(c\)|©|all rights reserved).*$"
+# First words of terms that can follow a copyright holder on one line.
+TERMS_BEGIN = (r"permission is hereby granted|permission to use|redistribution and use|this software is provided|this program|this library"
+               r"|licensed under|everyone is permitted")
+# Statements of who holds the copyright, up to the end of the line or the terms; they say nothing about the terms. Terms speak
+# of "copyright holders" and "copyright notices" too, so a statement needs a sign, a year or a place for one, or a paragraph to itself.
+COPYRIGHT = (r"(?:copyrights?[\s:,]*(?:\(c\)|©|[<\[{]|(?:19|20)\d\d)|\(c\)\s*(?:19|20)\d\d|©)[^\n]{0,300}?(?=\n|\z|\s(?:" + TERMS_BEGIN + r"))"
+             r"|(?:\A|\n[ \t]*\n)\s*copyright\b(?![^\n]*\b(?:notices?|holders?|licen[cs]e)\b)[^\n]{1,120}(?=\n[ \t]*\n)"
+             r"|(?m:^\W*all\s+rights\s+reserved\W*$)")
 # Equivalent spellings: what may stand in a text -> what the canonical form has.
 SPELLINGS = {
     "licence": "license", "sub-license": "sublicense", "non-infringement": "noninfringement", "merchantibility": "merchantability",
@@ -69,8 +75,8 @@ KNOWN = [
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, one spelling, no copyright lines, and letters and digits in words set apart by one blank."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    """Lower case, one spelling, no copyright holders, and letters and digits in words set apart by one blank."""
+    text = F.regexp_replace(F.lower(text), COPYRIGHT, "\n")
     for spelling, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
