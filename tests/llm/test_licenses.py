@@ -67,3 +67,26 @@ def test_line_breaks_and_holders_do_not_matter(spark):
         texts = [text, " ".join(text.split()), title + holder + "\n" + "\n".join(terms.split()), text.replace(holder, "Copyright The Authors of Something\n"),
                  text.replace(holder, "© Somebody"), text.replace(holder, "(c) 2020 Somebody"), text.replace("copyright notice", "notice")]
         assert licenses_of(spark, texts) == [license] * 6 + [None]
+
+
+def test_common_licenses_are_known(spark):
+    files = sorted(licenses.TEXTS.glob("*.txt"))
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "Unlicense",
+            "CC0-1.0"} <= {file.stem for file in files}
+    assert licenses_of(spark, [file.read_text() for file in files]) == [file.stem for file in files]
+    assert licenses_of(spark, [" ".join(file.read_text().split()) for file in files]) == [file.stem for file in files]
+    bsd = (licenses.TEXTS / "BSD-3-Clause.txt").read_text()
+    named = "Copyright (c) 2011, Somebody\n\n" + bsd.replace("the copyright holder nor", "Somebody nor").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    gpl = (licenses.TEXTS / "GPL-2.0-only.txt").read_text()
+    assert licenses_of(spark, ["BSD 3-Clause License\n\n" + named, gpl[:gpl.index("How to Apply")], bsd.replace("must retain", "may drop")]) == ["BSD-3-Clause", "GPL-2.0-only", None]
+
+
+def test_standard_notices(spark):
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    texts = [f"#!/bin/sh\n#\n{header}\n#\necho", 'x\n * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not', "This project is licensed under the GNU General Public License, version 2.",
+             "// SPDX-License-Identifier: BSD-3-Clause\nint x;", "Released under CC BY 4.0.\nmore", "No license at all."]
+    found = licenses.scan(documents(spark, [(i, text, "s") for i, text in enumerate(texts)])).orderBy("id").collect()
+    assert [r["notices"] for r in found] == [["GPL-3.0-or-later"], ["Apache-2.0"], ["GPL-2.0-only"], ["BSD-3-Clause"], ["CC-BY-4.0"], []]
