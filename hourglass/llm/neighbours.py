@@ -156,9 +156,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_column: str = "ve
     """
     workers_import()
     spark = vectors.sparkSession
-    # Of equal vectors only the k + 1 smallest ids can be among the nearest of any query.
+    # Of equal vectors only the k + 1 smallest ids can be among the nearest of any query. A repeated row is no further copy.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    points = cut_lineage(usable(vectors, id_column, vector_column).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
+    points = cut_lineage(usable(vectors, id_column, vector_column).distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
     asked = cut_lineage(usable(queries, id_column, vector_column))
     distinct = cut_lineage(asked.groupBy("vector").agg(F.min("id").alias("query")))
     n = points.count()

@@ -38,3 +38,15 @@ def test_odd_vectors(spark):
     found = [(r["query"], r["rank"], r["id"], r["score"]) for r in neighbours.nearest(table, table.where("vec_id IN (0, 2, 3)"), k=20).orderBy("query", "rank").collect()]
     assert found == [(0, 1, 7, 1.0), (0, 2, 1, 0.5)]
     assert neighbours.nearest(table.limit(0), table.limit(0), k=3).count() == 0
+
+
+def test_repeated_rows_take_no_places(spark):
+    vectors = np.random.default_rng(3).normal(size=(60, 8)).astype(np.float32)
+    vectors[10:40] = vectors[10]  # equal vectors with ids of their own
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
+    once, repeated = (spark.createDataFrame(r, ROW) for r in (rows, rows * 2 + rows[10:11] * 30))
+
+    def found(table):
+        return [tuple(r) for r in neighbours.nearest(table, table.where("vec_id % 5 = 0"), k=20).orderBy("query", "rank").collect()]
+
+    assert len(found(once)) == 12 * 20 and found(repeated) == found(once)
