@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.llm import bpe, licenses, mixing, neighbours, pii, quality, sharding, simhash, toxicity, urls
 from hourglass.llm.common import cut_lineage, read
+from hourglass.plans.workspace import shared_root
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
@@ -63,8 +65,10 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_on_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document."""
-    return sharding.place(read(spark, folder, "documents").select("doc_id"), ["doc_id"], SHARDS).select("row.doc_id", "slot", "shard")
+    """Write every document to its shard; returns where each one is, from the files written."""
+    path = f"{shared_root(spark)}/shards-{uuid.uuid4().hex}"
+    sharding.write_shards(read(spark, folder, "documents"), ["doc_id"], SHARDS, path)
+    return spark.read.parquet(path).select("row.doc_id", sharding.slot_of(F.col("row.doc_id")).alias("slot"), "shard")
 
 
 TOXIC_SCORE = 0.7

@@ -59,6 +59,10 @@ def place(rows: DataFrame, key: Sequence[str], shards: Sequence[str], slots: int
 
 
 def write_shards(rows: DataFrame, key: Sequence[str], shards: Sequence[str], path: str, slots: int = SLOTS) -> None:
-    """Write ``rows`` as Parquet with a folder for each shard; every task adds its own file to each."""
+    """Write ``rows`` as Parquet with a folder for each shard.
+
+    Rows are brought together by shard first, so that a shard has a few large
+    files and not one from every task.
+    """
     placed = place(rows, key, shards, slots)
-    placed.select("row", "shard").write.partitionBy("shard").parquet(path)
+    placed.select("row", "shard").hint("rebalance", "shard").write.partitionBy("shard").parquet(path)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from hourglass.llm import sharding
+from hourglass.llm import queries, sharding
 
 
 def test_slots_are_even_and_stable():
@@ -29,3 +29,13 @@ def test_every_row_has_a_shard(odd_docs, no_docs, spark, scratch):
     assert sharding.place(no_docs, ["doc_id"], shards).count() == 0
     sharding.write_shards(odd_docs, ["doc_id"], shards, f"{scratch}/shards")
     assert spark.read.parquet(f"{scratch}/shards").count() == odd_docs.count()
+
+
+def test_whole_documents_are_on_their_shards(odd_docs, spark, scratch, monkeypatch):
+    odd_docs.write.parquet(f"{scratch}/documents.parquet")
+    monkeypatch.setattr(queries, "shared_root", lambda spark: f"{scratch}/shared")
+    placed = queries.place_on_shards(spark, scratch)
+    expected = sharding.place(odd_docs, ["doc_id"], queries.SHARDS).select("row.doc_id", "slot", "shard")
+    assert placed.exceptAll(expected).isEmpty() and expected.exceptAll(placed).isEmpty()
+    written = spark.read.parquet(f"{scratch}/shared/shards-*").select("row.*")
+    assert written.exceptAll(odd_docs).isEmpty() and odd_docs.exceptAll(written).isEmpty()
