@@ -19,7 +19,7 @@ from hourglass.functions.numbers import (
     lenient_float,
     lenient_int,
 )
-from hourglass.functions.text import fold, full_name, has, trim_spaces
+from hourglass.functions.text import fold, full_name, has, trim_spaces, without_accents
 
 __all__ = [
     "blank_to_null",
@@ -39,4 +39,5 @@ __all__ = [
     "null_tokens",
     "null_tokens_in",
     "trim_spaces",
+    "without_accents",
 ]

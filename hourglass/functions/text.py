@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import unicodedata
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,25 @@ def has(c: Column | str, *needles: str) -> Column:
     return reduce(lambda a, b: a | b, [folded.contains(n.lower()) for n in needles])
 
 
+@lru_cache(maxsize=1)
+def _accents() -> tuple[str, str]:
+    """Accented characters and what they are without accents; those at the end are accents themselves."""
+    letters, plain, marks = [], [], []
+    for char in map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x10000)]):
+        rest = [c for c in unicodedata.normalize("NFD", char) if unicodedata.category(c) != "Mn"]
+        if not rest:
+            marks.append(char)
+        elif len(rest) == 1 and rest[0] != char:
+            letters.append(char)
+            plain.append(rest[0])
+    return "".join(letters + marks), "".join(plain)
+
+
+def without_accents(c: Column | str) -> Column:
+    """Text without accents, whether they are part of a letter or follow it."""
+    return F.translate(_col(c), *_accents())
+
+
 def full_name(first: Column | str, last: Column | str) -> Column:
     """Trimmed first and last name joined by one space; NULL if either part is NULL."""
     return F.concat(trim_spaces(first), F.lit(" "), trim_spaces(last))

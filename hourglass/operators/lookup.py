@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def left_lookup(entries: DataFrame, key: Column, lookup: DataFrame, lookup_key: str) -> DataFrame:
+def left_lookup(entries: DataFrame, key: Column, lookup: DataFrame, lookup_key: str,
+                by: Sequence[str] = ()) -> DataFrame:
     """Left-join ``lookup`` on ``key``; every matching lookup row adds a row.
 
+    Columns ``by``, which both sides have and which are never NULL, have to be equal too.
+
     Rows with a NULL key keep NULL lookup columns. They are given a spread,
     never-matching join key (a flag the lookup side never has, plus a hash of
     the row), so a NULL key held by a third of the rows spreads over however
@@ -19,9 +24,11 @@ def left_lookup(entries: DataFrame, key: Column, lookup: DataFrame, lookup_key:
     spread = F.xxhash64(*entries.columns).cast("string")
     keyed = entries.withColumns({"_k": F.when(missing, spread).otherwise(key), "_kn": missing})
     right = lookup.where(F.col(lookup_key).isNotNull()).withColumns(
-        {"_rk": F.col(lookup_key), "_rkn": F.lit(False)}).drop(lookup_key)
-    joined = keyed.join(right, (keyed["_k"] == right["_rk"]) & (keyed["_kn"] == right["_rkn"]), "left")
-    return joined.drop("_k", "_kn", "_rk", "_rkn")
+        {"_rk": F.col(lookup_key), "_rkn": F.lit(False), **{f"_r_{c}": F.col(c) for c in by}}).drop(lookup_key, *by)
+    equal = (keyed["_k"] == right["_rk"]) & (keyed["_kn"] == right["_rkn"])
+    for c in by:
+        equal &= keyed[c] == right[f"_r_{c}"]
+    return keyed.join(right, equal, "left").drop("_k", "_kn", "_rk", "_rkn", *[f"_r_{c}" for c in by])
 
 
 # A lookup side at or below this many rows is broadcast to every task.

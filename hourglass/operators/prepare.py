@@ -9,6 +9,8 @@ purpose: that is how the monthly process counts them, and the diagnostics in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,13 @@ NORMALIZED_COLUMNS = (
 )
 
 
-def normalize(export: DataFrame) -> DataFrame:
-    """Trim, cast and rename the raw export columns; no lookups.
+def normalize(export: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Trim, cast and rename the raw export columns; no lookups. Columns ``keep`` stay as they are.
 
     Text is trimmed of spaces only; minutes and hours are parsed leniently
     (longest leading number, else 0) so that one bad cell never breaks a run.
     """
-    export = spread(export.select(*EXPORT_COLUMNS))
+    export = spread(export.select(*EXPORT_COLUMNS, *keep))
     return export.select(
         full_name("student_first", "student_last").alias("student_full_name"),
         trim_spaces("entry_label").alias("entry_label"),
@@ -38,6 +40,7 @@ def normalize(export: DataFrame) -> DataFrame:
         lenient_float("hours").alias("hours"),
         trim_spaces("billable").alias("billable"),
         trim_spaces("logged_by").alias("logged_by"),
+        *keep,
     )
 
 
@@ -74,18 +77,21 @@ def tag_additional_hours(entries: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG)
     })
 
 
-def to_entry_layout(entries: DataFrame) -> DataFrame:
-    """The eleven entry columns in their fixed order."""
-    return entries.select(*ENTRY_COLUMNS)
+def to_entry_layout(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The eleven entry columns in their fixed order, then columns ``keep``."""
+    return entries.select(*ENTRY_COLUMNS, *keep)
 
 
 def prepare(export: DataFrame, students: DataFrame, mentors: DataFrame,
-            cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Prepared entries: normalise, look up student and manager, tag additional hours."""
-    entries = normalize(export)
+            cfg: AuditConfig = DEFAULT_CONFIG, keep: Sequence[str] = ()) -> DataFrame:
+    """Prepared entries: normalise, look up student and manager, tag additional hours.
+
+    Columns ``keep`` of the export, such as the month an entry belongs to, stay on its rows.
+    """
+    entries = normalize(export, keep)
     entries = attach_student_id(entries, students)
     entries = attach_manager(entries, mentors)
-    return to_entry_layout(tag_additional_hours(entries, cfg))
+    return to_entry_layout(tag_additional_hours(entries, cfg), keep)
 
 
 def additional_hours_entries(prepared: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:

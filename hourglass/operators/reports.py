@@ -95,15 +95,17 @@ def billable_split(audited: DataFrame, by: tuple[str, ...] = ("logged_by",)) ->
 
 
 def mentor_payroll(audited: DataFrame, students: DataFrame, mentors: DataFrame, extra_hours: DataFrame,
-                   cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+                   cfg: AuditConfig = DEFAULT_CONFIG, by: tuple[str, ...] = ()) -> DataFrame:
     """One payroll row per (logger, regional manager, employment type).
 
     Billable totals cover all of a logger's entries, whatever the manager on
     the row, so a mentor listed under two managers gets two rows with the same
-    totals. Caseload, status and requests match the logger exactly.
+    totals. Caseload, status and requests match the logger exactly. With
+    columns ``by``, such as the reporting month, every value of them has a
+    payroll of its own.
     """
-    per_manager = billable_split(audited, ("logged_by", "regional_manager"))
-    logger = Window.partitionBy("logged_by")
+    per_manager = billable_split(audited, (*by, "logged_by", "regional_manager"))
+    logger = Window.partitionBy(*by, "logged_by")
     totals = per_manager.withColumns({
         "billable_hours": exact_sum("billable_hours", logger),
         "non_billable_hours": exact_sum("non_billable_hours", logger),
@@ -121,6 +123,7 @@ def mentor_payroll(audited: DataFrame, students: DataFrame, mentors: DataFrame,
     standard = F.col("student_count").cast("decimal(20,0)") * F.lit(Decimal(str(cfg.hours_per_student)))
     standard = standard.cast("double")
     return rows.select(
+        *by,
         F.col("logged_by").alias("mentor"),
         "employment_type",
         "regional_manager",

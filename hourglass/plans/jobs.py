@@ -10,17 +10,24 @@ the staged run sees without writing anything.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.config import DEFAULT_CONFIG
+from hourglass.functions import null_tokens_in
 from hourglass.operators import approx
 from hourglass.operators import audit as audit_ops
 from hourglass.operators import checks
 from hourglass.operators import exports as export_ops
+from hourglass.operators import history, misspelt
 from hourglass.operators import prepare as prepare_ops
 from hourglass.operators import reports as report_ops
+from hourglass.operators.adjustments import entry_states
+from hourglass.operators.adjustments import payroll_adjustments as adjust_payroll
 from hourglass.operators.learning import suggest_categories
+from hourglass.operators.notices import mentor_notices as notices
 from hourglass.operators.scoring import mentor_day_features, score_mentor_days
 from hourglass.operators.variants import name_variants
 from hourglass.plans.monthly import REPORTS, MonthlyRun
@@ -28,12 +35,12 @@ from hourglass.plans.workspace import is_complete, run_folder
 from hourglass.schemas import (
     EXPORT,
     EXPORT_COLUMNS,
+    EXTRA_HOURS,
     PAYROLL_HEADERS,
     REPORT_NO_SHOWS,
     REPORT_PAYROLL,
     REPORT_STUDENTS,
     REPORT_WORKLOAD,
-    TIME_ENTRIES,
     WORKLOAD_HEADERS,
 )
 from hourglass.sources.files import read_csv, read_landing_folder, read_xlsx, tokens_to_null
@@ -41,7 +48,7 @@ from hourglass.sources.reports import read_report
 from hourglass.sources.stage import read_stage, read_stage_as_next, write_stage
 from hourglass.sources.tables import load_sources, read_table, table_path
 from hourglass.sources.workbooks import workbook_sheet_counts, write_workbooks
-from hourglass.streaming.tables import VersionedTable
+from hourglass.streaming.merge import apply_exports
 
 
 # --- helpers: the fused plan ---------------------------------------------------
@@ -361,6 +368,11 @@ def workbooks_per_manager(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.coalesce(F.col("n_rows"), F.lit(0))).cast("bigint").alias("n_rows"))
 
 
+def run_month_from_files(spark: SparkSession, folder: str, exempt_staff: DataFrame) -> DataFrame:
+    """The whole month from CSV and Excel files of every input, one subfolder each; returns the payroll."""
+    return MonthlyRun.from_files(spark, folder, exempt_staff).run()
+
+
 # --- export files ------------------------------------------------------------------
 
 def read_export_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,24 +395,79 @@ def ingest_landing(spark: SparkSession, folder: str, target: str) -> DataFrame:
     return read_stage(spark, target, EXPORT)
 
 
-def merge_entry_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the month's exports, oldest first, into the current entries table by upsert.
+def merge_entry_exports(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert the month's exports into the current entries table and return it.
 
-    Export ``i`` becomes version ``i`` of the table, built from version
-    ``i - 1`` read back from storage; versions already written are skipped,
-    so a restart resumes at the first missing export and re-applying an
-    export changes nothing.
+    With a ``table_dir`` of its own the table lives on from run to run, and a
+    run applies only the exports that came since the last one.
     """
-    raw = _raw_entries(spark, data_dir)
-    root = run_folder(spark, "merge", [table_path(data_dir, "time_entries")])
-    table = VersionedTable(spark, f"{root}/current", TIME_ENTRIES)
-    done = set(table.versions())
-    moments = [r[0] for r in raw.select("exported_at").distinct().orderBy("exported_at").collect()]
-    for i, moment in enumerate(moments):
-        if i not in done:
-            export = raw.where(F.col("exported_at") == F.lit(moment))
-            table.write(export_ops.upsert_export(table.read(before=i), export), i)
-    return table.read()
+    root = table_dir or run_folder(spark, "merge", [table_path(data_dir, "time_entries")])
+    return apply_exports(spark, _raw_entries(spark, data_dir), root)
+
+
+# --- several months and closed months ----------------------------------------------
+
+def _past_entries(spark: SparkSession, data_dir: str, periods: Sequence[str] | None = None) -> DataFrame:
+    """Audit input of archived months, each with its ``period``."""
+    s = load_sources(spark, data_dir)
+    past = s.past_entries if periods is None else s.past_entries.where(F.col("period").isin(list(periods)))
+    return history.audit_input_by_period(past, s.students, s.mentors, s.exempt_staff)
+
+
+def backfill_past_months(spark: SparkSession, data_dir: str, periods: Sequence[str] | None = None,
+                         target: str | None = None) -> DataFrame:
+    """Run the payroll of archived months (all, or those of ``periods``) and write each under its period.
+
+    Months that are run again are replaced under ``target``; others stay.
+    Returns the payroll of all months there.
+    """
+    s = load_sources(spark, data_dir)
+    inputs = [table_path(data_dir, t) for t in ("past_entries", "students", "mentors", "exempt_staff")]
+    target = target or f"{run_folder(spark, 'backfill', inputs)}/payroll"
+    no_requests = spark.createDataFrame([], EXTRA_HOURS)
+    payroll = history.payroll_by_period(_past_entries(spark, data_dir, periods), s.students, s.mentors, no_requests)
+    payroll = payroll.select(*history.PAYROLL.fieldNames())
+    payroll.write.partitionBy("period").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    return spark.read.schema(history.PAYROLL).parquet(target).select(*history.PAYROLL.fieldNames())
+
+
+def student_flags_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students over the hour limit or with many no-shows in each archived month, and how often before."""
+    return history.student_flags(_past_entries(spark, data_dir))
+
+
+# The first export after the month closed, on which its payroll was run.
+PAYROLL_CLOSED_AT = "2026-07-06 06:00:00 UTC"
+
+
+def payroll_adjustments(spark: SparkSession, data_dir: str, closed_at: str = PAYROLL_CLOSED_AT) -> DataFrame:
+    """What corrections and late entries since ``closed_at`` change in each logger's paid hours."""
+    s = load_sources(spark, data_dir)
+    states = entry_states(_raw_entries(spark, data_dir), F.to_timestamp(F.lit(closed_at)))
+    return adjust_payroll(null_tokens_in(states), s.students, s.mentors, s.exempt_staff)
+
+
+def mentor_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One list for each mentor of the entries to correct, with the audit's remarks."""
+    return notices(_audited(spark, data_dir))
+
+
+def recover_misspelt_students(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Find the students meant by misspelt names in archived entries, and write the entries with their student.
+
+    Under ``target``, ``recovered`` gets the entries whose name can only mean
+    one student, and ``review`` those with no or several candidates.
+    """
+    past = load_sources(spark, data_dir).past_entries
+    inputs = [table_path(data_dir, t) for t in ("past_entries", "students")]
+    target = target or run_folder(spark, "misspelt", inputs)
+    misspelt.misspelt_students(past, read_table(spark, data_dir, "students")).write.mode("overwrite").parquet(f"{target}/names")
+    names = spark.read.parquet(f"{target}/names")
+    found = names.select(*misspelt.NAME, "student_id", "n_candidates")
+    entries = misspelt.with_trimmed_names(past).join(found, list(misspelt.NAME))
+    entries.where("student_id IS NOT NULL").drop("n_candidates").write.mode("overwrite").parquet(f"{target}/recovered")
+    entries.where("student_id IS NULL").drop("student_id").write.mode("overwrite").parquet(f"{target}/review")
+    return names
 
 
 # --- name variants, learned categories and unusual days --------------------------

@@ -21,19 +21,48 @@ from hourglass.operators import audit as audit_ops
 from hourglass.operators import reports as report_ops
 from hourglass.operators.prepare import prepare
 from hourglass.plans.workspace import is_complete, run_folder
+from hourglass.functions import lenient_float
 from hourglass.schemas import (
+    EXPORT_COLUMNS,
     REPORT_NO_SHOWS,
     REPORT_PAYROLL,
     REPORT_STUDENTS,
     REPORT_WORKLOAD,
+    SOURCE_HEADERS,
 )
+from hourglass.sources.files import read_landing_folder
 from hourglass.sources.reports import read_report, write_report
 from hourglass.sources.stage import read_stage, read_stage_as_next, write_stage
-from hourglass.sources.tables import InputTables, load_sources, table_path
+from hourglass.sources.tables import FolderSources, InputTables, load_sources, table_path
 
 INPUT_TABLES = ("time_entries", "students", "mentors", "meetings", "extra_hours", "exempt_staff")
 REPORTS = (REPORT_WORKLOAD, REPORT_NO_SHOWS, REPORT_PAYROLL, REPORT_STUDENTS)
 
+# The columns of inputs that come as files, where they have fewer than the tables.
+FILE_COLUMNS = {"time_entries": EXPORT_COLUMNS, "extra_hours": ("mentor", "requested_hours")}
+
+
+def load_month_files(spark: SparkSession, folder: str, exempt_staff: DataFrame, work_dir: str | None = None) -> str:
+    """Load a month's CSV and Excel files into typed tables; returns the tables' folder.
+
+    ``folder`` has a subfolder for each input but the exempt staff, named like
+    its table, with any number of files. All inputs are loaded before
+    anything is computed from them, so a file that lacks a header stops the
+    month before its first report. Loading unchanged files again is skipped.
+    """
+    staff = exempt_staff.orderBy("staff_name").select("staff_name", "role").collect()  # a handful of people
+    tables = run_folder(spark, "month-files", [folder], repr(staff), work_dir)
+    for name, headers in SOURCE_HEADERS.items():
+        name = "time_entries" if name == "export" else name
+        path = table_path(tables, name)
+        if not is_complete(spark, path):
+            rows = read_landing_folder(spark, f"{folder}/{name}", list(headers.values()), headers)
+            if name == "extra_hours":
+                rows = rows.withColumn("requested_hours", lenient_float("requested_hours"))
+            rows.write.mode("overwrite").parquet(path)
+    exempt_staff.write.mode("overwrite").parquet(table_path(tables, "exempt_staff"))
+    return tables
+
 
 class MonthlyRun:
     """One month's run over the tables in ``data_dir``.
@@ -50,6 +79,13 @@ class MonthlyRun:
         inputs = [table_path(data_dir, t) for t in INPUT_TABLES]
         self.root = run_folder(spark, "month", inputs, repr(cfg), work_dir)
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, folder: str, exempt_staff: DataFrame, work_dir: str | None = None,
+                   cfg: AuditConfig = DEFAULT_CONFIG) -> MonthlyRun:
+        """A run over CSV and Excel files (see :func:`load_month_files`)."""
+        tables = load_month_files(spark, folder, exempt_staff, work_dir)
+        return cls(spark, tables, work_dir, cfg, FolderSources(spark, tables, FILE_COLUMNS))
+
     # --- paths ---------------------------------------------------------------
     @property
     def prepared_path(self) -> str:

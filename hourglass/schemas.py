@@ -35,6 +35,9 @@ EXPORT_COLUMNS: tuple[str, ...] = (
 )
 EXPORT = _schema(*[(c, S) for c in EXPORT_COLUMNS])
 
+# Entries of earlier months, as their payroll was run on them.
+PAST_ENTRIES = _schema(("entry_id", L), ("period", S), *[(c, S) for c in EXPORT_COLUMNS])
+
 STUDENTS = _schema(("student_id", S), ("student_name", S), ("mentor", S), ("country", S))
 MENTORS = _schema(("mentor", S), ("regional_manager", S), ("mentor_status", S))
 MEETINGS = _schema(("student_id", S), ("mentor_name", S), ("team_leader_name", S), ("meeting_date", S))
@@ -61,6 +64,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "meetings": MEETINGS,
     "extra_hours": EXTRA_HOURS,
     "exempt_staff": EXEMPT_STAFF,
+    "past_entries": PAST_ENTRIES,
 }
 
 # File headers of the source workbooks, matched ignoring case, to our names.

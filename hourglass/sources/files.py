@@ -1,18 +1,19 @@
 """Export files: CSV and Excel readers, a mixed landing folder, and workbook sinks.
 
 Readers select columns by header name (ignoring case) and fail on a missing
-header, naming it. Bulk CSV with one header layout goes through Spark's
-splittable CSV reader; folders of many small files with differing layouts,
-and all Excel workbooks, are parsed one file per task with ``binaryFile`` and
-``mapInPandas``.
+header, naming it. CSV files go through Spark's splittable CSV reader, one
+read for each header layout; Excel workbooks, which hold about a million rows
+at most, are parsed one file per task with ``binaryFile`` and ``mapInPandas``.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hourglass.functions.nulls import null_tokens
+from hourglass.plans.workspace import _fs
 from hourglass.schemas import EXPORT_COLUMNS, SOURCE_HEADERS, TIME_ENTRIES
 from hourglass.sources import xlsx
 from hourglass.sources.tables import MissingColumnError
@@ -54,33 +56,91 @@ def _binary_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
 
 # --- CSV ------------------------------------------------------------------------
 
+# Quotes are doubled inside quoted values, and spaces around values belong to them.
+_CSV_TEXT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _escape_glob(path: str) -> str:
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def _csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The first record of a CSV file; only the file's beginning is read."""
+    fs, jpath = _fs(spark, path)
+    java = spark.sparkContext._jvm.java.io
+    lines = java.BufferedReader(java.InputStreamReader(fs.open(jpath), "UTF-8"))
+    try:
+        text = line = lines.readLine() or ""
+        while text.count('"') % 2 and line is not None:
+            line = lines.readLine()
+            text += "\n" + (line or "")
+    finally:
+        lines.close()
+    return tuple(next(csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")), ()))
+
+
+def _csv_layouts(spark: SparkSession, path: str, glob: str) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+    """CSV files by their header row, and by whether one of their values holds a line break."""
+    found = _binary_files(spark, path, glob).select("path", "_metadata.file_path").collect()
+    if not found:
+        return {}
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = spark.read.text([_escape_glob(r["path"]) for r in found])
+    broken = {r[0] for r in lines.where(quotes % 2 == 1).select("_metadata.file_path").distinct().collect()}
+    layouts: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    for r in found:
+        layouts.setdefault((_csv_header(spark, r["path"]), r["file_path"] in broken), []).append(r["path"])
+    return layouts
+
+
+def _positions(header: Sequence[str], columns: Sequence[str], aliases: Mapping[str, str], path: str) -> dict[str, int]:
+    """Where each of ``columns`` stands in a header row; the first of equal headers counts."""
+    names = {shown.strip().lower(): name for shown, name in aliases.items()}
+    at: dict[str, int] = {}
+    for i, shown in enumerate(header):
+        key = shown.strip().lower()
+        at.setdefault(names.get(key, key), i)
+    for column in columns:
+        if column not in at:
+            raise MissingColumnError(f"{path}: missing column '{column}'")
+    return at
+
+
+def read_csv_files(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COLUMNS,
+                   aliases: Mapping[str, str] | None = None, glob: str = "*.csv") -> DataFrame:
+    """``columns`` as text from CSV files whose header rows may differ in order, case and extra columns.
+
+    Files with one header row are one Spark read, so a large file is read by
+    many tasks. Only a file with a line break inside a value has to be read
+    by a single task, as no part of it can tell where its records begin. A
+    missing column fails at once, naming the file.
+    """
+    aliases = EXPORT_ALIASES if aliases is None else aliases
+    tables = []
+    for (header, broken), files in _csv_layouts(spark, path, glob).items():
+        at = _positions(header, columns, aliases, files[0])
+        schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(header))])
+        raw = spark.read.schema(schema).options(header=True, multiLine=broken, mode="FAILFAST", **_CSV_TEXT).csv(
+            [_escape_glob(f) for f in files])
+        tables.append(raw.select(*[F.col(f"c{at[c]}").alias(c) for c in columns]))
+    empty = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in columns]))
+    return reduce(DataFrame.unionByName, tables) if tables else empty
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType = TIME_ENTRIES,
              tokens_to_null: bool = True) -> DataFrame:
-    """Read CSV files that share one header row, selecting ``schema``'s columns by header name.
+    """Read CSV files as a typed table, selecting ``schema``'s columns by header name.
 
     Quoted values may hold commas, doubled quotes and line breaks; spaces
     around values are kept. Text equal to a missing-value token becomes NULL.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True).option("quote", '"')
-           .option("escape", '"').option("inferSchema", False).option("enforceSchema", False).option("mode", "FAILFAST")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    by_lower = {c.strip().lower(): c for c in raw.columns}
+    raw = read_csv_files(spark, path, schema.fieldNames(), {})
     exprs = []
     for field in schema.fields:
-        source = by_lower.get(field.name.lower())
-        if source is None:
-            raise MissingColumnError(f"{path}: missing column '{field.name}'")
-        text = F.col(f"`{source}`")
-        if tokens_to_null:
-            text = null_tokens(text)
+        text = null_tokens(field.name) if tokens_to_null else F.col(field.name)
         if field.dataType.typeName() == "timestamp":
-            value = F.to_timestamp(text, CSV_TIMESTAMP_FORMAT)
-        elif field.dataType.typeName() == "string":
-            value = text
-        else:
-            value = text.cast(field.dataType)
-        exprs.append(value.alias(field.name))
+            text = F.to_timestamp(text, CSV_TIMESTAMP_FORMAT)
+        exprs.append(text.cast(field.dataType).alias(field.name))
     return raw.select(*exprs)
 
 
@@ -91,48 +151,6 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
 
 
-def _csv_rows(content: bytes, path: str, columns: Sequence[str], aliases: Mapping[str, str],
-              batch: int = 20000) -> Iterator[pd.DataFrame]:
-    text = content.decode("utf-8-sig")
-    reader = csv.reader(io.StringIO(text, newline=""))
-    lowered = {k.strip().lower(): v for k, v in aliases.items()}
-    header = next(reader, None)
-    if header is None:
-        raise ValueError(f"{path}: missing column '{columns[0]}'")
-    positions: dict[str, int] = {}
-    for i, name in enumerate(header):
-        key = name.strip().lower()
-        key = lowered.get(key, key)
-        if key in columns and key not in positions:
-            positions[key] = i
-    for name in columns:
-        if name not in positions:
-            raise ValueError(f"{path}: missing column '{name}'")
-    rows: list[list] = []
-    for record in reader:
-        rows.append([path, None, *[record[positions[c]] if positions[c] < len(record) else None
-                                   for c in columns]])
-        if len(rows) >= batch:
-            yield pd.DataFrame(rows, columns=["_file", "_sheet", *columns], dtype=object)
-            rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=["_file", "_sheet", *columns], dtype=object)
-
-
-def read_csv_files(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COLUMNS,
-                   aliases: Mapping[str, str] | None = None, glob: str = "*.csv") -> DataFrame:
-    """Read many CSV files whose header rows may differ in order, case and extra columns."""
-    ship_helpers()
-    cols, names = list(columns), dict(aliases if aliases is not None else EXPORT_ALIASES)
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in batches:
-            for file_path, content in zip(frame["path"], frame["content"]):
-                yield from _csv_rows(bytes(content), file_path, cols, names)
-
-    return _binary_files(spark, path, glob).mapInPandas(parse, _text_schema(cols))
-
-
 # --- Excel ------------------------------------------------------------------------
 
 def read_xlsx(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COLUMNS,
@@ -180,9 +198,8 @@ def read_landing_folder(spark: SparkSession, path: str, columns: Sequence[str] =
     are ignored; missing-value tokens become NULL.
     """
     csv_rows = read_csv_files(spark, path, columns, aliases, "*.csv")
-    xlsx_rows = read_xlsx(spark, path, columns, aliases, "first", "*.xlsx")
-    both = csv_rows.unionByName(xlsx_rows)
-    return tokens_to_null(both, columns).select(*columns)
+    xlsx_rows = read_xlsx(spark, path, columns, aliases, "first", "*.xlsx").select(*columns)
+    return tokens_to_null(csv_rows.unionByName(xlsx_rows), columns)
 
 
 # --- writing files from tasks -----------------------------------------------------

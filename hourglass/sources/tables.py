@@ -8,6 +8,7 @@ would deliver them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -88,15 +89,17 @@ class FolderSources:
     Reading a Parquet table resolves its schema from the file footers, so a
     job that needs three of the six tables only pays for those three.
     Meetings and the exempt staff list are kept exactly as stored; other text
-    has missing-value tokens nulled.
+    has missing-value tokens nulled. ``columns`` names the columns of tables
+    that are stored without the others.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, columns: Mapping[str, Sequence[str]] | None = None):
         self._spark = spark
         self._data_dir = data_dir
+        self._columns = columns or {}
 
     def _read(self, name: str, tokens_to_null: bool = True) -> DataFrame:
-        return read_table(self._spark, self._data_dir, name, tokens_to_null=tokens_to_null)
+        return read_table(self._spark, self._data_dir, name, self._columns.get(name), tokens_to_null)
 
     @cached_property
     def time_entries(self) -> DataFrame:
@@ -118,6 +121,10 @@ class FolderSources:
     def extra_hours(self) -> DataFrame:
         return self._read("extra_hours")
 
+    @cached_property
+    def past_entries(self) -> DataFrame:
+        return self._read("past_entries")
+
     @cached_property
     def exempt_staff(self) -> DataFrame:
         return self._read("exempt_staff", tokens_to_null=False)

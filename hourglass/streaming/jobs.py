@@ -1,35 +1,42 @@
 """Streaming versions of the export merge, the workload report, the no-show list and the audit.
 
-Each job reads the raw export rows as a file stream, one export file per
-micro-batch, with the roster, mentor directory and exempt staff as static
-tables. Nothing is dropped for arriving late: the aggregates keep no
-watermark, so a late row updates the day or student it belongs to. Progress
-and aggregation state live in the checkpoint folder, and results are upserted
-into versioned tables (see :mod:`hourglass.streaming.tables`), so a job can
-stop at any point and resume without losing or double-counting rows.
+Each job reads the raw export rows as a file stream, oldest files first, with
+the roster, mentor directory and exempt staff as static tables. Nothing is
+dropped for arriving late: the aggregates keep no watermark, so a late row
+updates the day or student it belongs to. Progress and aggregation state live
+in the checkpoint folder, and results are upserted into tables of which only
+the touched buckets are rewritten (see :mod:`hourglass.streaming.tables`), so
+a job can stop at any point and resume without losing or double-counting rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from hourglass import config as C
 from hourglass.config import DEFAULT_CONFIG, AuditConfig
-from hourglass.functions import exact_hours, is_admin_profile, is_no_show_or_missed
-from hourglass.functions.numbers import HOURS_DECIMAL
+from hourglass.functions import is_admin_profile, is_no_show_or_missed
 from hourglass.operators import audit as audit_ops
-from hourglass.operators import exports as export_ops
+from hourglass.operators.exports import upsert_export
 from hourglass.operators.prepare import prepare
+from hourglass.operators.reports import WORKLOAD_COLUMNS, daily_hours
 from hourglass.schemas import ENTRIES, TIME_ENTRIES
 from hourglass.sources.tables import InputTables, select_declared
-from hourglass.streaming.tables import VersionedTable
+from hourglass.streaming.merge import entries_table
+from hourglass.streaming.tables import BucketTable, replace_rows
 
+# Files that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
+# Buckets of the tables that hold one row for each mentor's day or student.
+KEY_BUCKETS = 64
 
-def export_stream(spark: SparkSession, source: str, tokens_to_null: bool = True) -> DataFrame:
-    """Raw export rows as a stream, one file per micro-batch, columns checked by name."""
-    raw = spark.readStream.schema(TIME_ENTRIES).option("maxFilesPerTrigger", 1).parquet(source)
+
+def export_stream(spark: SparkSession, source: str, tokens_to_null: bool = True,
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Raw export rows as a stream, columns checked by name."""
+    raw = spark.readStream.schema(TIME_ENTRIES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     return select_declared(raw, TIME_ENTRIES, "time_entries", tokens_to_null=tokens_to_null)
 
 
@@ -47,12 +54,12 @@ def _audit_input_stream(spark: SparkSession, source: str, s: InputTables, cfg: A
 
 # --- merge ---------------------------------------------------------------------------
 
-def stream_merge_exports(spark: SparkSession, source: str, target: str, checkpoint: str) -> VersionedTable:
+def stream_merge_exports(spark: SparkSession, source: str, target: str, checkpoint: str) -> BucketTable:
     """Upsert each arriving export into the current entries table (see ``merge_exports``)."""
-    table = VersionedTable(spark, target, TIME_ENTRIES)
+    table = entries_table(spark, target)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write(export_ops.upsert_export(table.read(before=batch_id), batch), batch_id)
+        table.upsert(batch, upsert_export, batch_id)
 
     _run(export_stream(spark, source, tokens_to_null=False), upsert, checkpoint, "append")
     return table
@@ -60,49 +67,33 @@ def stream_merge_exports(spark: SparkSession, source: str, target: str, checkpoi
 
 # --- keyed aggregates upserted into a table ------------------------------------------
 
-def _upsert_keys(table: VersionedTable, keys: list[str]):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        base = table.read(before=batch_id)
-        cond = None
-        for k in keys:
-            c = base[k].eqNullSafe(batch[k])
-            cond = c if cond is None else cond & c
-        kept = base.join(batch, cond, "left_anti")
-        table.write(kept.unionByName(batch.select(*table.schema.fieldNames())), batch_id)
-        batch.unpersist()
-    return upsert
+def _keep_current(spark: SparkSession, totals: DataFrame, schema: StructType, keys: tuple[str, ...], target: str,
+                  checkpoint: str) -> BucketTable:
+    """Run a streamed aggregate and keep its latest row for each key in a table."""
+    table = BucketTable(spark, target, schema, F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)))
+    _run(totals, lambda batch, batch_id: table.upsert(batch, replace_rows(*keys), batch_id), checkpoint)
+    return table
 
 
 DAILY_STATE = StructType([
     StructField("logged_by", StringType()), StructField("entry_date", StringType()),
-    StructField("total_minutes", LongType()), StructField("total_hours", HOURS_DECIMAL),
+    StructField("total_minutes", LongType()), StructField("total_hours", DoubleType()),
 ])
 
 
 def stream_daily_hours(spark: SparkSession, source: str, sources: InputTables, target: str, checkpoint: str,
-                       cfg: AuditConfig = DEFAULT_CONFIG) -> VersionedTable:
+                       cfg: AuditConfig = DEFAULT_CONFIG) -> BucketTable:
     """Keep the daily totals of every non-exempt logger current as entries stream in."""
-    entries = _audit_input_stream(spark, source, sources, cfg)
-    daily = (entries.where(F.col("logged_by").isNotNull() & ~F.col("is_exempt"))
-             .groupBy("logged_by", "entry_date")
-             .agg(F.sum("minutes").alias("total_minutes"),
-                  F.sum(exact_hours("hours")).alias("total_hours")))
-    table = VersionedTable(spark, target, DAILY_STATE)
-    _run(daily, _upsert_keys(table, ["logged_by", "entry_date"]), checkpoint)
-    return table
+    daily = daily_hours(_audit_input_stream(spark, source, sources, cfg))
+    return _keep_current(spark, daily, DAILY_STATE, ("logged_by", "entry_date"), target, checkpoint)
 
 
 def part_time_workload_from_daily(daily: DataFrame, mentors: DataFrame,
                                   cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """The workload report from the maintained daily totals."""
-    from hourglass.operators.reports import WORKLOAD_COLUMNS
-
     part_time = mentors.where(F.col("mentor_status") == F.lit(C.PART_TIME)).select(
         F.col("mentor").alias("logged_by"), "regional_manager")
-    rows = daily.withColumn("total_hours", F.col("total_hours").cast("double")).join(
-        part_time, "logged_by", "inner")
-    return rows.withColumn("hq_remark", F.when(F.col("total_hours") > F.lit(cfg.max_daily_hours),
+    return daily.join(part_time, "logged_by", "inner").withColumn("hq_remark", F.when(F.col("total_hours") > F.lit(cfg.max_daily_hours),
                                                F.lit(C.R_DAILY))).select(*WORKLOAD_COLUMNS).orderBy(
         "logged_by", "entry_date")
 
@@ -111,15 +102,13 @@ NO_SHOW_STATE = StructType([StructField("ps_number", StringType()), StructField(
 
 
 def stream_no_show_counts(spark: SparkSession, source: str, sources: InputTables, target: str, checkpoint: str,
-                          cfg: AuditConfig = DEFAULT_CONFIG) -> VersionedTable:
+                          cfg: AuditConfig = DEFAULT_CONFIG) -> BucketTable:
     """Keep per-profile no-show counts current as entries stream in."""
     entries = audit_ops.with_profile(_audit_input_stream(spark, source, sources, cfg))
     counts = (entries.where(F.col("ps2").isNotNull() & ~is_admin_profile("ps2")
                             & is_no_show_or_missed("entry_label", cfg))
               .groupBy(F.col("ps2").alias("ps_number")).agg(F.count(F.lit(1)).alias("no_show_count")))
-    table = VersionedTable(spark, target, NO_SHOW_STATE)
-    _run(counts, _upsert_keys(table, ["ps_number"]), checkpoint)
-    return table
+    return _keep_current(spark, counts, NO_SHOW_STATE, ("ps_number",), target, checkpoint)
 
 
 def repeat_no_shows_from_counts(counts: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -128,44 +117,30 @@ def repeat_no_shows_from_counts(counts: DataFrame, cfg: AuditConfig = DEFAULT_CO
 
 # --- the audit ------------------------------------------------------------------------
 
-TOTAL_STATE = StructType([StructField("ps_number", StringType()), StructField("total_hours", HOURS_DECIMAL)])
-
-
 def stream_audit(spark: SparkSession, source: str, sources: InputTables, target: str, checkpoint: str,
-                 cfg: AuditConfig = DEFAULT_CONFIG) -> tuple[str, VersionedTable]:
-    """Audit entries as exports arrive.
-
-    The row-local steps run once per arriving row and are appended, one
-    folder per micro-batch; the per-student totals that the hour limit needs
-    are upserted into a versioned table. :func:`audited_view` joins the two,
-    so every student's rows are re-judged against the latest total and a late
-    entry revises the earlier rows of its student.
+                 cfg: AuditConfig = DEFAULT_CONFIG) -> str:
+    """Audit entries as exports arrive; returns the folder of the audited rows.
+
+    The steps that read a row alone run once for each arriving row, and the
+    rows are added as one folder for each micro-batch. What depends on a
+    student's total is left to :func:`audited_view`.
     """
     rows = audit_ops.audit_row_steps(_audit_input_stream(spark, source, sources, cfg), cfg)
-    rows_root = f"{target.rstrip('/')}/rows"
-    totals = VersionedTable(spark, f"{target.rstrip('/')}/totals", TOTAL_STATE)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        stored = batch.select(*ENTRIES.fieldNames(), F.col("is_exempt").cast("string").alias("is_exempt"))
-        stored.write.mode("overwrite").parquet(f"{rows_root}/batch={batch_id}")
-        fresh = batch.groupBy("ps_number").agg(F.sum(exact_hours("hours")).alias("total_hours"))
-        base = totals.read(before=batch_id)
-        merged = base.unionByName(fresh.select("ps_number", F.col("total_hours").cast(HOURS_DECIMAL)))
-        summed = merged.groupBy("ps_number").agg(F.sum("total_hours").cast(HOURS_DECIMAL)
-                                                 .alias("total_hours"))
-        totals.write(summed, batch_id)
-        batch.unpersist()
-
-    _run(rows, handle, checkpoint, "append")
-    return rows_root, totals
-
-
-def audited_view(spark: SparkSession, rows_root: str, totals: VersionedTable,
-                 cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Audited entries from the streamed rows and the latest per-student totals."""
-    schema = StructType(list(ENTRIES.fields) + [StructField("is_exempt", StringType())])
-    rows = spark.read.schema(schema).parquet(rows_root).select(*schema.fieldNames()).withColumn(
-        "is_exempt", F.col("is_exempt").cast("boolean"))
-    latest = totals.read().select("ps_number", F.col("total_hours").cast(HOURS_DECIMAL).alias("total_hours"))
-    return audit_ops.audit_total_steps(rows, cfg, latest).select(*audit_ops.ENTRY_COLUMNS)
+    folder = f"{target.rstrip('/')}/rows"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*ENTRIES.fieldNames(), "is_exempt").write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    _run(rows, add, checkpoint, "append")
+    return folder
+
+
+def audited_view(spark: SparkSession, folder: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Audited entries from the streamed rows.
+
+    Every student's rows are judged by the total over all rows so far, so a
+    late entry revises the earlier rows of its student.
+    """
+    schema = StructType([*ENTRIES.fields, StructField("is_exempt", BooleanType())])
+    rows = spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+    return audit_ops.audit_total_steps(rows, cfg).select(*audit_ops.ENTRY_COLUMNS)

@@ -53,8 +53,8 @@ def test_stream_jobs_match_batch(spark, small_dir, scratch):
     audited = audit(prepare(s.time_entries, s.students, s.mentors), s.exempt_staff)
     assert _rows(S.repeat_no_shows_from_counts(counts.read())) == _rows(repeat_no_shows(audited))
 
-    rows_root, totals = S.stream_audit(spark, source, s, f"{scratch}/audit", f"{scratch}/cp-audit")
-    assert _rows(S.audited_view(spark, rows_root, totals)) == _rows(audited)
+    rows = S.stream_audit(spark, source, s, f"{scratch}/audit", f"{scratch}/cp-audit")
+    assert _rows(S.audited_view(spark, rows)) == _rows(audited)
 
 
 def _export(spark, rows, at):
@@ -87,10 +87,10 @@ def test_late_export_updates_a_reported_day(spark, scratch):
 def test_late_entry_revises_earlier_rows_of_its_student(spark, scratch):
     _export(spark, [(1, "120"), (2, "60")], FIRST).coalesce(1).write.parquet(f"{scratch}/src/export-0000")
     sources, source = _one_mentor(spark), f"{scratch}/src/export-*"
-    rows, totals = S.stream_audit(spark, source, sources, f"{scratch}/audit", f"{scratch}/cp")
-    assert {r.audit_remark for r in S.audited_view(spark, rows, totals).collect()} == {None}
+    rows = S.stream_audit(spark, source, sources, f"{scratch}/audit", f"{scratch}/cp")
+    assert {r.audit_remark for r in S.audited_view(spark, rows).collect()} == {None}
 
     _export(spark, [(3, "45")], LATER).coalesce(1).write.parquet(f"{scratch}/src/export-0001")
-    rows, totals = S.stream_audit(spark, source, sources, f"{scratch}/audit", f"{scratch}/cp")
-    remarks = [r.audit_remark for r in S.audited_view(spark, rows, totals).collect()]
+    rows = S.stream_audit(spark, source, sources, f"{scratch}/audit", f"{scratch}/cp")
+    remarks = [r.audit_remark for r in S.audited_view(spark, rows).collect()]
     assert remarks == [C.R_TOTAL] * 3
