@@ -45,3 +45,7 @@ def workers_import() -> None:
     here, paths = str(Path(__file__).parents[2]), environment.get("PYTHONPATH", "")
     if here not in paths.split(os.pathsep):
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [paths, here]))
+
+# Terms are runs of ASCII letters and digits and of anything beyond ASCII. Bytes of a text become lower-case
+# terms with spaces between; all bytes of a character beyond ASCII are over 127, so UTF-8 needs no decoding.
+TERM_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))

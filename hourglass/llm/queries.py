@@ -8,7 +8,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm import bpe, licenses, mixing, neighbours, pii, quality, sharding, simhash, toxicity, urls
+from hourglass.llm import (
+    bpe,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    pii,
+    quality,
+    resampling,
+    search,
+    sharding,
+    simhash,
+    toxicity,
+    urls,
+)
 from hourglass.llm.common import cut_lineage, read
 from hourglass.plans.workspace import shared_root
 
@@ -108,3 +122,24 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("plain", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(places("plain"), 256).alias("base_sha256"), places("spans").alias("spans"))
+
+
+def predict_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones; a checksum of the id holds the others out."""
+    docs = read(spark, folder, "documents")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = language.predict(F.col("text"), language.learn(docs.where(~held).select("text", "lang")))
+    return docs.select("doc_id", held.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    found = search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=10)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of every document by its likeness to the benchmark, and the quarter that is drawn."""
+    found = resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=25, min_words=20, seed=7)
+    return found.withColumnRenamed("id", "doc_id")
