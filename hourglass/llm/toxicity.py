@@ -7,8 +7,12 @@ machine also learns a short vector for each term, and the product of two
 terms' vectors is what the pair adds to the score.
 
 Terms are hashed to 64 bits, which keeps them apart without a vocabulary. Only
-terms whose share of toxic texts departs from the usual by more than chance
-get a weight: the rest, nearly all, would only add noise to long texts.
+terms whose texts are more or less often toxic than expected, by more than
+chance, get a weight: the rest, nearly all, would only add noise to long texts.
+At first the usual share of toxic texts is what is expected. Then it is what the
+machine says that knows the first terms: a group's name that is harmless in
+most texts stands out now, because texts with an insult beside it are toxic
+more often than the insult alone explains.
 """
 
 from __future__ import annotations
@@ -34,8 +38,11 @@ STEMS = (4, 5, 6)
 
 # Labelled texts to learn from; more are sampled down to about this many, by a hash of their id.
 MAX_LEARNED = 40_000
-# Terms with a weight, those that depart most from chance.
+# Terms that each round may add, those that depart most from chance.
 MAX_TERMS = 4_096
+ROUNDS = 2
+# Words whose terms a task remembers.
+MAX_KNOWN = 200_000
 # How far, as the square of a standard score, a term has to depart; and in how many texts it has to be.
 MIN_DEPARTURE = 12.0
 MIN_TEXTS = 3
@@ -66,31 +73,42 @@ class Model:
         return isinstance(other, Model) and self.terms == other.terms and self.base == other.base and np.array_equal(self.weights, other.weights)
 
 
-def _term_counts(labelled: DataFrame) -> DataFrame:
-    """(term, n, toxic): in how many texts a term is, and in how many toxic ones."""
+def _departures(labelled: DataFrame) -> DataFrame:
+    """(term, n, departure): in how many texts a term is, and how far their labels are from what was ``expected`` of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, toxic = [], []
-            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
+            terms = []
+            for text in batch["text"].to_pylist():
                 own = {t for word in words(text) for t in terms_of(word)}
                 terms.append(np.fromiter(own, np.int64, len(own)))
-                toxic.append(np.full(len(own), label))
             if terms:
                 found, at = np.unique(np.concatenate(terms), return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(at, minlength=len(found)).astype(np.int64)), pa.array(
-                    np.bincount(at, weights=np.concatenate(toxic), minlength=len(found)).astype(np.int64))], ["term", "n", "toxic"])
+                label, expected = (np.repeat(batch[c].to_numpy(), [len(t) for t in terms]) for c in ("label", "expected"))
+                sums = [np.bincount(at, weights=w, minlength=len(found)) for w in (np.ones(len(at)), label - expected, expected * (1 - expected))]
+                yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums)], ["term", "n", "excess", "variance"])
 
-    return labelled.mapInArrow(count, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    sums = labelled.mapInArrow(count, "term long, n double, excess double, variance double").groupBy("term").agg(*[F.sum(c).alias(c) for c in ("n", "excess", "variance")])
+    # A text that was sure to be harmless and isn't says little alone, so the variance is that of one text more.
+    return sums.select("term", "n", (F.col("excess") ** 2 / (F.col("variance") + 0.25)).alias("departure"))
 
 
-def _choose_terms(labelled: DataFrame, max_terms: int) -> tuple[int, ...]:
-    total = labelled.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
-    usual = min(max((total["toxic"] or 0) / max(total["n"], 1), 1e-6), 1 - 1e-6)
-    expected = F.col("n") * usual
-    departure = (F.col("toxic") - expected) ** 2 / (expected * (1 - usual))
-    chosen = _term_counts(labelled).where(F.col("n") >= MIN_TEXTS).withColumn("departure", departure).where(F.col("departure") >= MIN_DEPARTURE)
-    return tuple(sorted(r["term"] for r in chosen.orderBy(F.desc("departure"), "term").limit(max_terms).select("term").collect()))
+def _choose_terms(labelled: DataFrame, max_terms: int) -> set[int]:
+    chosen = _departures(labelled).where((F.col("n") >= MIN_TEXTS) & (F.col("departure") >= MIN_DEPARTURE))
+    return {r["term"] for r in chosen.orderBy(F.desc("departure"), "term").limit(max_terms).select("term").collect()}
+
+
+def _fit(sample: DataFrame, terms: tuple[int, ...], factors: int) -> Model:
+    place = {term: i for i, term in enumerate(terms)}
+
+    @F.udf(VectorUDT())
+    def features(text):
+        own = {place[t] for word in words(text) for t in terms_of(word) if t in place}
+        return Vectors.sparse(len(place), sorted(own), [1.0] * len(own))
+
+    machine = FMClassifier(featuresCol="features", labelCol="label", factorSize=factors, regParam=1e-3, stepSize=0.1, maxIter=150, initStd=0.05, seed=1)
+    fitted = machine.fit(cut_lineage(sample.select("label", features("text").alias("features"))))
+    return Model(terms, fitted.linear.toArray(), fitted.factors.toArray(), float(fitted.intercept))
 
 
 def learn(docs: DataFrame, labels: DataFrame, max_learned: int = MAX_LEARNED, max_terms: int = MAX_TERMS, factors: int = 4) -> Model:
@@ -105,21 +123,15 @@ def learn(docs: DataFrame, labels: DataFrame, max_learned: int = MAX_LEARNED, ma
     some = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * share))
     # So many labels at most can be sent to every task, and no text has to move.
     sample = cut_lineage(docs.join(F.broadcast(some), "id").select(F.coalesce("text", F.lit("")).alias("text"), "label"))
-    terms = _choose_terms(sample, max_terms)
-    toxic = sample.agg(F.avg("label")).first()[0]
-    if not terms or toxic in (None, 0.0, 1.0):
-        share_toxic = min(max(toxic or 0.0, 1e-6), 1 - 1e-6)
-        return Model((), np.zeros(0), np.zeros((0, factors)), float(np.log(share_toxic / (1 - share_toxic))))
-    place = {term: i for i, term in enumerate(terms)}
-
-    @F.udf(VectorUDT())
-    def features(text):
-        own = {place[t] for word in words(text) for t in terms_of(word) if t in place}
-        return Vectors.sparse(len(place), sorted(own), [1.0] * len(own))
-
-    machine = FMClassifier(featuresCol="features", labelCol="label", factorSize=factors, regParam=1e-3, stepSize=0.1, maxIter=150, initStd=0.05, seed=1)
-    fitted = machine.fit(cut_lineage(sample.select("label", features("text").alias("features"))))
-    return Model(terms, fitted.linear.toArray(), fitted.factors.toArray(), float(fitted.intercept))
+    toxic = sample.agg(F.avg("label")).first()[0] or 0.0
+    usual = min(max(toxic, 1e-6), 1 - 1e-6)
+    model = Model((), np.zeros(0), np.zeros((0, factors)), float(np.log(usual / (1 - usual))))
+    for _ in range(ROUNDS if 0 < toxic < 1 else 0):
+        more = _choose_terms(sample.withColumn("expected", score(F.col("text"), model)), max_terms) - set(model.terms)
+        if not more:
+            break
+        model = _fit(sample, tuple(sorted(more | set(model.terms))), factors)
+    return model
 
 
 class _Scorer:
@@ -135,7 +147,7 @@ class _Scorer:
         for word in words(text):
             places = known.get(word)
             if places is None:
-                if len(known) > 1_000_000:
+                if len(known) > MAX_KNOWN:
                     known.clear()
                 places = known[word] = tuple(self.place[t] for t in terms_of(word) if t in self.place)
             if places:

@@ -30,3 +30,22 @@ def test_labels_of_one_kind_or_none(spark, odd_docs):
     for labels in ([], [(1, 0), (None, 1), (5, None), (99, 1)]):
         model = toxicity.learn(docs, spark.createDataFrame(labels, "id long, label int"))
         assert docs.where(toxicity.score(F.col("text"), model) < 0.5).count() == docs.count()
+
+
+def test_learns_pairs_with_a_word_that_is_neutral_alone(spark):
+    """The group's name is in as many toxic texts as any word; only beside the ambiguous insult it tells something."""
+    draw = random.Random(3)
+    rows = []
+    for i in range(9000):
+        group, insult = draw.random() < 0.25, draw.random() < 0.11
+        open_insult = not group and draw.random() < 0.11
+        words = [f"w{chr(97 + draw.randrange(26))}{chr(97 + draw.randrange(26))}" for _ in range(20)]
+        words += ["zelphs"] * group + ["gronk"] * insult + ["vilest"] * open_insult
+        draw.shuffle(words)
+        rows.append((i, " ".join(words), int(open_insult or (insult and group)), (group, insult, open_insult)))
+    docs = spark.createDataFrame(rows, "id long, text string, label int, has struct<a boolean, b boolean, c boolean>")
+    model = toxicity.learn(docs.select("id", "text"), docs.where("id % 3 <> 1").select("id", "label"))
+    called = docs.where("id % 3 = 1").withColumn("toxic", (toxicity.score(F.col("text"), model) >= 0.7).cast("int")).groupBy("has").agg(F.avg("toxic").alias("share"))
+    share = {tuple(r["has"]): r["share"] for r in called.collect()}
+    assert share[True, True, False] > 0.9 and share[False, False, True] > 0.9
+    assert max(share[False, False, False], share[True, False, False], share[False, True, False]) < 0.02
