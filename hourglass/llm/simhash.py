@@ -14,10 +14,15 @@ The meeting point bounds both the number of fingerprints that can meet (no
 more than a ball holds) and how far apart they are, so each is linked to one
 hub at the point instead of to every other. Copies share a fingerprint and
 enter the search once, however many there are.
+
+Most variants of a fingerprint share their low bits. A fingerprint is therefore
+shuffled once for each value that the low bits of its variants take, and makes
+the variants with that value where it arrives.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations
 from operator import or_
@@ -33,6 +38,10 @@ from hourglass.llm.common import cut_lineage, workers_import
 from hourglass.llm.components import components
 
 BITS = 64
+# Variants are dealt out by so many low bits.
+LOW_BITS = 16
+# Variants that one task makes and compares, about.
+VARIANTS_PER_TASK = 2_000_000
 SEED = 42
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -76,6 +85,27 @@ def _masks(flips: int, within: range) -> list[int]:
     return [_signed(reduce(or_, (1 << b for b in bits), 0)) for bits in combinations(within, flips)]
 
 
+def _by_low_bits(masks: list[int]) -> dict[int, list[int]]:
+    """Masks by what they flip in the low bits."""
+    out: dict[int, list[int]] = {}
+    for mask in masks:
+        out.setdefault(mask & ((1 << LOW_BITS) - 1), []).append(mask)
+    return out
+
+
+def _longs(values: Iterable[int]) -> Column:
+    return F.expr(f"array({','.join(f'{v}L' for v in values)})")
+
+
+def _masks_of(by_low: dict[int, list[int]]) -> Column:
+    """The masks with the low bits ``flipped``. Only those without any or with one flip leave others to choose."""
+    several = {low: masks for low, masks in by_low.items() if len(masks) > 1}
+    out = F.array("flipped")
+    for low, masks in several.items():
+        out = F.when(F.col("flipped") == low, _longs(masks)).otherwise(out)
+    return out
+
+
 def close_links(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     """Links (a, b) between fingerprints at most ``radius`` bits apart.
 
@@ -85,13 +115,18 @@ def close_links(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     half = radius // 2
     ball = [m for flips in range(half + 1) for m in _masks(flips, range(BITS))]
     sphere = [m for low in (0, BITS // 2) for m in _masks(half + 1, range(low, low + BITS // 2))] if radius % 2 else []
-    inner, outer = (F.expr(f"array({','.join(f'{m}L' for m in masks)})") for masks in (ball, ball + sphere))
+    inner, outer = _by_low_bits(ball), _by_low_bits(ball + sphere)
     even = F.bit_count("fingerprint") % 2 == 0
-    variants = fingerprints.select("fingerprint", F.explode(F.when(even, outer).otherwise(inner)).alias("mask")).select(
-        F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "fingerprint")
+    low = F.explode(F.when(even, _longs(outer)).otherwise(_longs(inner)))
+    tasks = fingerprints.count() * len(ball + sphere) // VARIANTS_PER_TASK + 1
+    dealt = fingerprints.select("fingerprint", low.alias("flipped")).withColumn(
+        "low", F.col("fingerprint").bitwiseXOR(F.col("flipped")).bitwiseAND((1 << LOW_BITS) - 1).cast("int")).repartition(tasks, "low")
+    masks = F.when(even, _masks_of(outer)).otherwise(_masks_of(inner))
+    variants = dealt.select("low", "fingerprint", F.explode(masks).alias("mask")).select(
+        "low", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "fingerprint")
     # At a meeting point, everyone links to the smallest of those within half the radius: the two are close for certain.
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("variant"))) <= half
-    hub = F.min(F.when(near, F.col("fingerprint"))).over(Window.partitionBy("variant"))
+    hub = F.min(F.when(near, F.col("fingerprint"))).over(Window.partitionBy("low", "variant"))
     met = variants.withColumn("hub", hub).where(F.col("hub") != F.col("fingerprint"))
     links = met.select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")).distinct()
     return links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)
