@@ -4,7 +4,7 @@ All helpers return native Spark ``Column`` expressions, so they stay inside
 whole-stage code generation and never call back into Python.
 """
 
-from hourglass.functions.dates import is_date_like
+from hourglass.functions.dates import day_of, is_date_like
 from hourglass.functions.labels import (
     is_admin_profile,
     is_no_show,
@@ -23,6 +23,7 @@ from hourglass.functions.text import fold, full_name, has, trim_spaces, without_
 
 __all__ = [
     "blank_to_null",
+    "day_of",
     "exact_hours",
     "exact_sum",
     "fold",

@@ -24,6 +24,19 @@ PLAIN_NUMBER = r"^(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 MAX_JULIAN_DAY = 5373484.5
 
 
+# A day as YYYY-MM-DD or DD/MM/YYYY, alone or before a time of day.
+ISO_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+SLASHED_DAY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+
+
+def day_of(c: Column | str) -> Column:
+    """The date that a typed date holds; NULL for anything else, such as a day that no calendar has."""
+    text = F.trim(F.col(c) if isinstance(c, str) else c)
+    iso = F.when(text.rlike(ISO_DAY), F.substring(text, 1, 10)).when(
+        text.rlike(SLASHED_DAY), F.concat_ws("-", *[F.regexp_extract(text, SLASHED_DAY, part) for part in (3, 2, 1)]))
+    return iso.try_cast("date")
+
+
 def is_date_like(c: Column | str) -> Column:
     """True when the whole text is a date, a time, 'now', or a Julian day number.
 

@@ -21,7 +21,7 @@ from hourglass.operators import approx
 from hourglass.operators import audit as audit_ops
 from hourglass.operators import checks
 from hourglass.operators import exports as export_ops
-from hourglass.operators import history, misspelt
+from hourglass.operators import history, misspelt, reconcile
 from hourglass.operators import prepare as prepare_ops
 from hourglass.operators import reports as report_ops
 from hourglass.operators.adjustments import entry_states
@@ -30,12 +30,13 @@ from hourglass.operators.learning import suggest_categories
 from hourglass.operators.notices import mentor_notices as notices
 from hourglass.operators.scoring import mentor_day_features, score_mentor_days
 from hourglass.operators.variants import name_variants
-from hourglass.plans.monthly import REPORTS, MonthlyRun
+from hourglass.plans.monthly import INPUT_TABLES, REPORTS, MonthlyRun
 from hourglass.plans.workspace import is_complete, run_folder
 from hourglass.schemas import (
     EXPORT,
     EXPORT_COLUMNS,
     EXTRA_HOURS,
+    PAST_ENTRIES,
     PAYROLL_HEADERS,
     REPORT_NO_SHOWS,
     REPORT_PAYROLL,
@@ -443,8 +444,60 @@ PAYROLL_CLOSED_AT = "2026-07-06 06:00:00 UTC"
 def payroll_adjustments(spark: SparkSession, data_dir: str, closed_at: str = PAYROLL_CLOSED_AT) -> DataFrame:
     """What corrections and late entries since ``closed_at`` change in each logger's paid hours."""
     s = load_sources(spark, data_dir)
-    states = entry_states(_raw_entries(spark, data_dir), F.to_timestamp(F.lit(closed_at)))
-    return adjust_payroll(null_tokens_in(states), s.students, s.mentors, s.exempt_staff)
+    return adjust_payroll(_entry_states(spark, data_dir, closed_at), s.students, s.mentors, s.exempt_staff)
+
+
+def _entry_states(spark: SparkSession, data_dir: str, closed_at: str) -> DataFrame:
+    return null_tokens_in(entry_states(_raw_entries(spark, data_dir), F.to_timestamp(F.lit(closed_at))))
+
+
+def follow_up_remarks(spark: SparkSession, data_dir: str, closed_at: str = PAYROLL_CLOSED_AT) -> DataFrame:
+    """Whether the audit's remarks at ``closed_at`` are settled by today's corrections, still open or new."""
+    s = load_sources(spark, data_dir)
+    return reconcile.follow_up_remarks(_entry_states(spark, data_dir, closed_at), s.students, s.mentors, s.exempt_staff)
+
+
+def balance_payroll_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the hours each logger entered with those in payroll."""
+    s = load_sources(spark, data_dir)
+    current = null_tokens_in(export_ops.merge_exports(_raw_entries(spark, data_dir)))
+    return reconcile.balance_payroll_hours(current, s.time_entries, s.students, s.mentors, s.exempt_staff)
+
+
+def find_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work booked more than once, within the month or again after an earlier month's payroll."""
+    s = load_sources(spark, data_dir)
+    return reconcile.double_payments(s.time_entries, s.past_entries)
+
+
+def match_meetings_to_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Reported meetings against logged sessions, day by day.
+
+    Meetings and sessions without a student or a readable day are written to ``target`` for review.
+    """
+    inputs = [table_path(data_dir, t) for t in INPUT_TABLES]
+    both = reconcile.meetings_and_sessions(_audited(spark, data_dir), read_table(spark, data_dir, "meetings"))
+    aside = F.col("student_id").isNull() | F.col("day").isNull()
+    both.where(aside).write.mode("overwrite").parquet(f"{target or run_folder(spark, 'meetings', inputs)}/set_aside")
+    return reconcile.match_by_day(both.where(~aside))
+
+
+def archive_month(spark: SparkSession, data_dir: str, period: str = "2026-06", closed_at: str = PAYROLL_CLOSED_AT,
+                  target: str | None = None) -> DataFrame:
+    """Add the entries that the month's payroll was run on to the archive under ``target``; returns the archive.
+
+    The archive lies there by period. Its first run brings over the past
+    entries; every run replaces the rows of its own period only.
+    """
+    columns = PAST_ENTRIES.fieldNames()
+    target = target or f"{run_folder(spark, 'archive', [table_path(data_dir, t) for t in ('time_entries', 'past_entries')])}/entries"
+    if not is_complete(spark, target):
+        past = read_table(spark, data_dir, "past_entries", tokens_to_null=False).where(F.col("period") != period)
+        past.write.partitionBy("period").mode("overwrite").parquet(target)
+    raw = _raw_entries(spark, data_dir).where(F.col("exported_at") <= F.to_timestamp(F.lit(closed_at)))
+    month = export_ops.merge_exports(raw).withColumn("period", F.lit(period)).select(*columns)
+    month.write.partitionBy("period").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    return spark.read.schema(PAST_ENTRIES).parquet(target).select(*columns)
 
 
 def mentor_notices(spark: SparkSession, data_dir: str) -> DataFrame:
