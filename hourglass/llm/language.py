@@ -31,8 +31,8 @@ PLACES = 8_192
 # Bytes of a piece, and pieces that are compared at once.
 PIECE = 1_500
 PIECES = 512
-# Texts to learn from for each language, at most; of each, one piece. More are sampled by a hash of the text.
-MAX_LEARNED = 1_500
+# Texts to learn from for each language, and in all, at most; of each, one piece. More are sampled by a hash of the text.
+MAX_LEARNED, MAX_LEARNED_IN_ALL = 1_500, 20_000
 # Landmarks of each language, at most; and of all.
 LANDMARKS, MAX_LANDMARKS = 40, 400
 RIDGE = 1e-3
@@ -47,10 +47,9 @@ def _bytes(text: str | None) -> bytes:
 def presence(pieces: list[bytes]) -> np.ndarray:
     """A row for each piece with 1 where it has an n-gram, divided by the square root of how many it has."""
     out = np.zeros((len(pieces), PLACES), np.float32)
-    ends = np.cumsum([len(p) + LONGEST for p in pieces])
     # Spaces between pieces keep their n-grams apart.
     codes = np.frombuffer(b"".join(p + b" " * LONGEST for p in pieces), np.uint8).astype(np.uint32)
-    row = np.repeat(np.arange(len(pieces)), np.diff(ends, prepend=0)) * PLACES
+    row = np.repeat(np.arange(len(pieces)), [len(p) + LONGEST for p in pieces]) * PLACES
     gram = np.zeros(len(codes), np.uint32)
     for n in range(LONGEST):
         gram = gram[:len(codes) - n] * np.uint32(256) + codes[n:]
@@ -86,6 +85,7 @@ def learn(docs: DataFrame, max_learned: int = MAX_LEARNED, seed: int = 0) -> Mod
     workers_import()
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row for each language
+    max_learned = min(max_learned, MAX_LEARNED_IN_ALL // max(len(counts), 1))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, max_learned / n))]) if counts else F.create_map()
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
 
@@ -102,16 +102,16 @@ def learn(docs: DataFrame, max_learned: int = MAX_LEARNED, seed: int = 0) -> Mod
     if not len(known):
         return Model((), np.zeros((0, PLACES), np.float32), np.zeros((0, 0)))
 
-    texts = presence(sample["piece"].to_pylist())
+    pieces = sample["piece"].to_pylist()
     random = np.random.default_rng(seed)
     each = max(1, min(LANDMARKS, MAX_LANDMARKS // len(known)))
     chosen = np.concatenate([random.permutation(np.flatnonzero(of == i))[:each] for i in range(len(known))])
-    landmarks = np.unique(texts[chosen], axis=0)
+    landmarks = np.unique(presence([pieces[i] for i in chosen]), axis=0)
     # With likenesses L to the landmarks and M among them, texts become L @ M ** -0.5, and the regression is linear in those.
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     kept = values > 1e-6 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])
-    mapped = (texts @ landmarks.T) @ root
+    mapped = np.concatenate([presence(pieces[low:low + PIECES]) @ landmarks.T for low in range(0, len(pieces), PIECES)]) @ root
     weight = (1 / np.bincount(of))[of][:, None]
     wanted = (of[:, None] == np.arange(len(known))).astype(float)
     solved = np.linalg.solve(mapped.T @ (weight * mapped) + RIDGE * np.eye(mapped.shape[1]), mapped.T @ (weight * wanted))
