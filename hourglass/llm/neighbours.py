@@ -7,8 +7,9 @@ leaf. How many leaves it has to visit is measured: for a sample of queries the
 true neighbours are found by comparing with every vector, and visits are
 widened until the wanted share of them lies in the leaves visited.
 
-Searching runs as one grouped job: each block of a leaf's vectors meets the
-queries that visit the leaf. Equal vectors are one query, and of equal
+Searching runs as one grouped job. Neighbouring leaves stand on one shelf, as
+many as a task compares at once, and a query that visits any of them meets the
+whole shelf and takes its nearest from there once. Equal vectors are one query, and of equal
 vectors only as many as can be among the nearest are kept, so that a vector
 repeated millions of times costs no more than any other.
 """
@@ -34,7 +35,8 @@ MIN_SAMPLE_PER_LEAF = 8
 # Queries whose true neighbours are found, to tell how many leaves to visit for the wanted recall.
 CALIBRATED = 256
 RECALL = 0.97
-# Vectors, and queries, that meet in one task.
+# Vectors on a shelf, and queries that meet them in one task.
+SHELF = 8_192
 BLOCK = 20_000
 FOUND = "query long, id long, score double"
 
@@ -175,45 +177,56 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_column: str = "ve
 
     placed = cut_lineage(points.mapInArrow(place, "id long, vector array<float>, leaf int"))
     filled = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}  # no more rows than the tree has leaves
+    shelves = _shelves(filled)
     visits = _calibrate(placed, distinct, tree.value, k + 1, size, recall)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, leaf = [], []
+            row, shelf = [], []
             for i, query in enumerate(_matrix(batch["vector"], size)):
                 seen = n_leaves = 0
+                met: set[int] = set()
                 for at in tree.value.visits(query):
                     if n_leaves >= visits and seen > k:
                         break
                     n_leaves += 1
                     if at in filled:
                         seen += filled[at]
-                        row.append(i)
-                        leaf.append(at)
-            yield pa.RecordBatch.from_arrays([batch["query"].take(pa.array(row, pa.int32())), pa.array(leaf, pa.int32())], ["query", "leaf"])
-
-    visiting = cut_lineage(distinct.select("query", "vector").mapInArrow(visit, "query long, leaf int"))
-    # A full leaf is dealt out in blocks, and so are the queries that visit one; every block meets every block.
-    asking_blocks = -(-visiting.groupBy("leaf").count().agg(F.max("count")).first()[0] // BLOCK)
-    blocks = -(-max(filled.values()) // BLOCK)
-    visiting = _dealt(visiting.join(distinct, "query"), "query", "asking_block", asking_blocks, "block", blocks)
-    placed = _dealt(placed, "id", "block", blocks, "asking_block", asking_blocks)
+                        met.update(shelves[at])
+                row += [i] * len(met)
+                shelf += sorted(met)
+            yield pa.RecordBatch.from_arrays([batch["query"].take(pa.array(row, pa.int32())), pa.array(shelf, pa.int32())], ["query", "shelf"])
+
+    visiting = cut_lineage(distinct.select("query", "vector").mapInArrow(visit, "query long, shelf int"))
+    # The queries of a shelf are dealt out in blocks, and each block meets a copy of the shelf.
+    blocks = visiting.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    visiting = visiting.join(distinct, "query").join(blocks, "shelf").select(
+        "query", "vector", "shelf", F.pmod(F.xxhash64("query"), "blocks").cast("int").alias("block"))
+    # No more rows than the tree has leaves.
+    places = F.broadcast(spark.createDataFrame([(leaf, own.start, len(own)) for leaf, own in shelves.items()], "leaf int, first int, parts int"))
+    stored = placed.join(places, "leaf").select("id", "vector", (F.col("first") + F.pmod(F.xxhash64("id"), "parts")).cast("int").alias("shelf"))
+    stored = stored.join(blocks, "shelf").select("id", "vector", "shelf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
 
     def compare(asking: pa.Table, there: pa.Table) -> pa.Table:
         return _best(_matrix(asking["vector"], size), asking["query"].to_numpy(), _matrix(there["vector"], size), there["id"].to_numpy(), k + 1)
 
-    key = ("leaf", "block", "asking_block")
-    found = visiting.groupBy(*key).cogroup(placed.groupBy(*key)).applyInArrow(compare, FOUND)
+    found = visiting.groupBy("shelf", "block").cogroup(stored.groupBy("shelf", "block")).applyInArrow(compare, FOUND)
     first = _ranked(found, "query", k + 1).select(F.col("query").alias("same"), "id", "score")
     known = distinct.join(asked.withColumnRenamed("id", "asking"), "vector").select("asking", "query")
     answers = known.join(first, F.col("query") == F.col("same")).where(F.col("id") != F.col("asking")).select(F.col("asking").alias("query"), "id", "score")
     return _ranked(answers.distinct(), "query", k).select("query", "rank", "id", "score")
 
 
-def _dealt(rows: DataFrame, id_column: str, own: str, parts: int, others: str, other_parts: int) -> DataFrame:
-    """``rows`` in ``parts`` blocks, each copied to all of the other side's."""
-    block = F.pmod(F.xxhash64(id_column), F.lit(parts)).cast("int")
-    return rows.withColumn(own, block).withColumn(others, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
+def _shelves(filled: dict[int, int]) -> dict[int, range]:
+    """The shelves of each leaf: one that it shares with its neighbours, or several if it is too full for one."""
+    out, shelf, held = {}, 0, 0
+    for leaf in sorted(filled):
+        parts = -(-filled[leaf] // SHELF)
+        if held and held + filled[leaf] > SHELF:
+            shelf, held = shelf + 1, 0
+        out[leaf] = range(shelf, shelf + parts)
+        shelf, held = (shelf, held + filled[leaf]) if parts == 1 else (shelf + parts, 0)
+    return out
 
 
 def _ranked(found: DataFrame, by: str, k: int) -> DataFrame:

@@ -50,3 +50,14 @@ def test_repeated_rows_take_no_places(spark):
         return [tuple(r) for r in neighbours.nearest(table, table.where("vec_id % 5 = 0"), k=20).orderBy("query", "rank").collect()]
 
     assert len(found(once)) == 12 * 20 and found(repeated) == found(once)
+
+
+def test_leaves_share_shelves_or_fill_several():
+    filled = {0: 10, 1: neighbours.SHELF - 10, 3: 5, 4: 3 * neighbours.SHELF - 1, 7: 1, 8: neighbours.SHELF}
+    assert neighbours._shelves(filled) == {0: range(1), 1: range(1), 3: range(1, 2), 4: range(2, 5), 7: range(5, 6), 8: range(6, 7)}
+
+
+def test_many_shelves_and_blocks_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHELF", 300)
+    monkeypatch.setattr(neighbours, "BLOCK", 40)
+    test_recall_and_scores(spark)
