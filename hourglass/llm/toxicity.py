@@ -127,7 +127,11 @@ def learn(docs: DataFrame, labels: DataFrame, max_learned: int = MAX_LEARNED, ma
     usual = min(max(toxic, 1e-6), 1 - 1e-6)
     model = Model((), np.zeros(0), np.zeros((0, factors)), float(np.log(usual / (1 - usual))))
     for _ in range(ROUNDS if 0 < toxic < 1 else 0):
-        more = _choose_terms(sample.withColumn("expected", score(F.col("text"), model)), max_terms) - set(model.terms)
+        judged = sample.withColumn("expected", score(F.col("text"), model))
+        if model.terms:
+            # A term can only make a pair in texts that have one with a weight already.
+            judged = judged.where(F.col("expected") != _Scorer(model).score(None))
+        more = _choose_terms(judged, max_terms) - set(model.terms)
         if not more:
             break
         model = _fit(sample, tuple(sorted(more | set(model.terms))), factors)
@@ -147,9 +151,9 @@ class _Scorer:
         for word in words(text):
             places = known.get(word)
             if places is None:
-                if len(known) > MAX_KNOWN:
-                    known.clear()
-                places = known[word] = tuple(self.place[t] for t in terms_of(word) if t in self.place)
+                places = tuple(self.place[t] for t in terms_of(word) if t in self.place)
+                if len(known) < MAX_KNOWN:  # the most frequent words come early
+                    known[word] = places
             if places:
                 own.update(places)
         total = self.model.base
@@ -160,7 +164,7 @@ class _Scorer:
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _scorer(model: Model) -> _Scorer:
     return _Scorer(model)
 
