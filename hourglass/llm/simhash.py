@@ -41,7 +41,7 @@ BITS = 64
 # Variants are dealt out by so many low bits.
 LOW_BITS = 16
 # Variants that one task makes and compares, about.
-VARIANTS_PER_TASK = 2_000_000
+VARIANTS_PER_TASK = 1_000_000
 SEED = 42
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -118,7 +118,7 @@ def close_links(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     inner, outer = _by_low_bits(ball), _by_low_bits(ball + sphere)
     even = F.bit_count("fingerprint") % 2 == 0
     low = F.explode(F.when(even, _longs(outer)).otherwise(_longs(inner)))
-    tasks = fingerprints.count() * len(ball + sphere) // VARIANTS_PER_TASK + 1
+    tasks = min(fingerprints.count() * len(ball + sphere) // VARIANTS_PER_TASK + 1, 1 << LOW_BITS)
     dealt = fingerprints.select("fingerprint", low.alias("flipped")).withColumn(
         "low", F.col("fingerprint").bitwiseXOR(F.col("flipped")).bitwiseAND((1 << LOW_BITS) - 1).cast("int")).repartition(tasks, "low")
     masks = F.when(even, _masks_of(outer)).otherwise(_masks_of(inner))

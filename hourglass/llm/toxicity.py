@@ -41,6 +41,8 @@ MAX_LEARNED = 40_000
 # Terms that each round may add, those that depart most from chance.
 MAX_TERMS = 4_096
 ROUNDS = 2
+# Texts whose terms a task counts at once.
+TEXTS_AT_ONCE = 500
 # Words whose terms a task remembers.
 MAX_KNOWN = 200_000
 # How far, as the square of a standard score, a term has to depart; and in how many texts it has to be.
@@ -77,14 +79,15 @@ def _departures(labelled: DataFrame) -> DataFrame:
     """(term, n, departure): in how many texts a term is, and how far their labels are from what was ``expected`` of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A few texts at a time, as there are many more terms than texts.
+        for some in (batch.slice(low, TEXTS_AT_ONCE) for batch in batches for low in range(0, len(batch), TEXTS_AT_ONCE)):
             terms = []
-            for text in batch["text"].to_pylist():
+            for text in some["text"].to_pylist():
                 own = {t for word in words(text) for t in terms_of(word)}
                 terms.append(np.fromiter(own, np.int64, len(own)))
             if terms:
                 found, at = np.unique(np.concatenate(terms), return_inverse=True)
-                label, expected = (np.repeat(batch[c].to_numpy(), [len(t) for t in terms]) for c in ("label", "expected"))
+                label, expected = (np.repeat(some[c].to_numpy(), [len(t) for t in terms]) for c in ("label", "expected"))
                 sums = [np.bincount(at, weights=w, minlength=len(found)) for w in (np.ones(len(at)), label - expected, expected * (1 - expected))]
                 yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums)], ["term", "n", "excess", "variance"])
 
