@@ -28,11 +28,16 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm.common import workers_import
-
-# Words whose encodings a Python worker remembers, and characters of text whose words share one trie.
-KNOWN_WORDS = 1_000_000
-TRIE_CHARS = 16_000_000
+from hourglass.llm.common import prepare_workers
+
+# Texts are encoded in groups of so many bytes. A Python worker remembers the words of the latest groups: once it has
+# learned so many, it starts anew, and takes over what it meets again.
+GROUP_BYTES = 8_000_000
+KNOWN_WORDS = 150_000
+# Words that share one trie; they come in order, so those with a common beginning meet in one.
+TRIE_WORDS = 50_000
+# Pairs of tokens whose fit is remembered.
+KNOWN_PAIRS = 500_000
 # White space beyond ASCII (and a few control characters) inside a chunk.
 OTHER_SPACE = re.compile(r"\s")
 
@@ -90,14 +95,14 @@ class Merges:
     def can_follow(self, a: int, b: int) -> bool:
         known = self._neighbours.get((a, b))
         if known is None:
-            if len(self._neighbours) > 2_000_000:
+            if len(self._neighbours) >= KNOWN_PAIRS:
                 self._neighbours.clear()
             known = self._neighbours[a, b] = self._apart(a, b)
         return known
 
-    def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The token ids of each word; sorted, the words are their trie in depth-first order."""
-        out: dict[str, list[int]] = {}
+    def encode(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The packed token ids of each word; sorted, the words are their trie in depth-first order."""
+        out: dict[str, bytes] = {}
         neighbours, longest = self._neighbours, self.longest
         last: list[int] = [-1]  # the last token of each prefix of the word at hand, by length
         start: list[int] = [0]  # and where it starts
@@ -130,7 +135,7 @@ class Merges:
                 ids.append(last[at])
                 at = start[at]
             ids.reverse()
-            out[word] = ids
+            out[word] = array("I", ids).tobytes()
             above = word
         return out
 
@@ -155,6 +160,7 @@ class Encoder:
         self.cut = re.compile("(" + "|".join(re.escape(t) for t in sorted(self.added, key=len, reverse=True)) + ")") if self.added else None
         self.text = {i: t.encode() for t, i in [*model["vocab"].items(), *self.added.items()]}
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def _words(self, texts: list[str]) -> list[list[str]]:
         """The words of each text, by the file's rules, for texts without white space: cut all together, then told apart by place."""
@@ -171,7 +177,7 @@ class Encoder:
             out[at].append(word)
         return out
 
-    def _learn(self, chunks: set[bytes]) -> None:
+    def _learn(self, chunks: list[bytes]) -> None:
         """Remember the token ids of texts without ASCII white space."""
         odd, plain = [], []
         for chunk in chunks:
@@ -184,19 +190,17 @@ class Encoder:
         for chunk, text in odd:
             parts = [p for p in (self.cut.split(text) if self.cut else [text]) if p]
             pieces[chunk] = [w for p in parts for w in ([self.added[p]] if p in self.added else [w for w, _ in self.split(self.normalize(p))])]
-        ids = self.merges.encode({p for own in pieces.values() for p in own if isinstance(p, str)})
-        packed: dict[str | int, bytes] = {word: array("I", tokens).tobytes() for word, tokens in ids.items()}
+        packed: dict[str | int, bytes] = dict(self.merges.encode({p for own in pieces.values() for p in own if isinstance(p, str)}))
         packed |= {token: array("I", [token]).tobytes() for token in self.added.values()}
         for chunk, own in pieces.items():
             self.known[chunk] = b"".join([packed[p] for p in own]) if len(own) != 1 else packed[own[0]]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed token ids of each text. Words apart by ASCII white space never share a token."""
-        data = [(t or "").encode() for t in texts]
+    def encode(self, data: list[bytes]) -> list[bytes]:
+        """Packed token ids of each text, given in UTF-8. Words apart by ASCII white space never share a token."""
         cuts, size = [0], 0
         for i, text in enumerate(data):
             size += len(text)
-            if size >= TRIE_CHARS:
+            if size >= GROUP_BYTES:
                 cuts.append(i + 1)
                 size = 0
         out: list[bytes] = []
@@ -205,8 +209,13 @@ class Encoder:
             for text in data[low:high]:
                 new.update(text.split())
             if len(self.known) > KNOWN_WORDS:
-                self.known = {chunk: self.known[chunk] for chunk in new & self.known.keys()}
-            self._learn(new - self.known.keys())
+                self.earlier, self.known = self.known, {}
+            new -= self.known.keys()
+            self.known.update((chunk, self.earlier[chunk]) for chunk in new & self.earlier.keys())
+            unknown = sorted(new - self.known.keys())
+            del new
+            for first in range(0, len(unknown), TRIE_WORDS):
+                self._learn(unknown[first:first + TRIE_WORDS])
             out += [b"".join(map(self.known.__getitem__, text.split())) for text in data[low:high]]
         return out
 
@@ -227,13 +236,13 @@ def codec(spark: SparkSession, tokenizer_file: str):
     The tokenizer file is read here and sent to the workers once; its size
     doesn't depend on the texts. A NULL text encodes as an empty one.
     """
-    workers_import()
+    prepare_workers()
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = spark.sparkContext.broadcast(file.read())
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(_encoder(tokenizer.value).encode(texts.to_pylist()), pa.binary())
+        return pa.array(_encoder(tokenizer.value).encode(texts.cast(pa.binary()).fill_null(b"").to_pylist()), pa.binary())
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:

@@ -12,6 +12,9 @@ from hourglass.plans.workspace import shared_root
 
 # Words are separated by ASCII white space only, the set that bytes.split() uses too.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
+# Python workers get so many bytes of rows at a time, however long the texts are.
+BATCH_BYTES = 4 * 1024**2
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -39,9 +42,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def workers_import() -> None:
-    """Let Python workers import this library from where the driver has it, if they have no copy of their own."""
-    environment = SparkSession.active().sparkContext.environment
+def prepare_workers() -> None:
+    """Let Python workers import this library from where the driver has it, and get rows in small batches.
+
+    A copy of the library that they have themselves and a batch size that the session sets come first.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    environment = spark.sparkContext.environment
     here, paths = str(Path(__file__).parents[2]), environment.get("PYTHONPATH", "")
     if here not in paths.split(os.pathsep):
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [paths, here]))

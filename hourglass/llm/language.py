@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.common import workers_import
+from hourglass.llm.common import prepare_workers
 
 UNKNOWN = "und"
 LONGEST = 3
@@ -82,7 +82,7 @@ def learn(docs: DataFrame, max_learned: int = MAX_LEARNED, seed: int = 0) -> Mod
 
     Each language counts the same, however many documents it has.
     """
-    workers_import()
+    prepare_workers()
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row for each language
     max_learned = min(max_learned, MAX_LEARNED_IN_ALL // max(len(counts), 1))
@@ -128,7 +128,7 @@ def predict(text: Column, model: Model) -> Column:
     NULL, empty and other texts without any letter are ``und`` with score 0,
     as is every text if nothing was learned. Very long texts count whole.
     """
-    workers_import()
+    prepare_workers()
 
     @F.arrow_udf("language string, score double")
     def of(texts: pa.Array) -> pa.Array:

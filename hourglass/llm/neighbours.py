@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hourglass.llm.common import cut_lineage, workers_import
+from hourglass.llm.common import cut_lineage, prepare_workers
 
 BRANCHES = 8
 # Vectors the tree is fitted to, and those a leaf should have; with more leaves than the sample allows, leaves grow.
@@ -156,7 +156,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_column: str = "ve
     that cannot be compared take no part, on either side. Fewer than ``k``
     other vectors are all found. Rows that share an id are the same vector's.
     """
-    workers_import()
+    prepare_workers()
     spark = vectors.sparkSession
     # Of equal vectors only the k + 1 smallest ids can be among the nearest of any query. A repeated row is no further copy.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))

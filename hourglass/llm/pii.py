@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.common import cut_lineage, text_of, workers_import
+from hourglass.llm.common import cut_lineage, text_of, prepare_workers
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -141,7 +141,7 @@ def candidates(text: str | None) -> list[Candidate]:
 
 def candidates_in(text: Column) -> Column:
     """The candidates of a text as an array of structs."""
-    workers_import()
+    prepare_workers()
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int,strict:boolean,pattern:string>>")
     def of(texts: pa.Array) -> pa.Array:

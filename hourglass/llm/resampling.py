@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hourglass.llm.common import TERM_BYTES, cut_lineage, workers_import
+from hourglass.llm.common import TERM_BYTES, cut_lineage, prepare_workers
 
 BUCKETS = 10_000
 DIGIT_BITS = 11
@@ -48,7 +48,7 @@ def buckets_of(text: str | None) -> np.ndarray:
 
 def bucket_counts(texts: DataFrame) -> np.ndarray:
     """How many features of all ``texts`` fall into each bucket."""
-    workers_import()
+    prepare_workers()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
@@ -78,7 +78,7 @@ def noise(key: str) -> int:
 
 def score(docs: DataFrame, gain: np.ndarray, seed: int) -> DataFrame:
     """(id, n_words, n_features, weight, score) of documents (id, text)."""
-    workers_import()
+    prepare_workers()
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

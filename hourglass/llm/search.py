@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hourglass.llm.common import TERM_BYTES, cut_lineage, workers_import
+from hourglass.llm.common import TERM_BYTES, cut_lineage, prepare_workers
 
 # Items that are searched for in one pass over the documents.
 ITEMS_PER_PASS = 1_000
@@ -51,7 +51,7 @@ def _automaton(terms: tuple[bytes, ...]) -> ahocorasick.Automaton:
 
 def count_terms(docs: DataFrame, terms: tuple[bytes, ...]) -> DataFrame:
     """For each document with any term (id, n: its number of terms), which of ``terms`` it has and how often."""
-    workers_import()
+    prepare_workers()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(terms)

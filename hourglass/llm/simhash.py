@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hourglass.llm.common import cut_lineage, workers_import
+from hourglass.llm.common import cut_lineage, prepare_workers
 from hourglass.llm.components import components
 
 BITS = 64
@@ -68,7 +68,7 @@ def simhash(text: bytes, shingle: int) -> int:
 def fingerprint(text: Column, shingle: int = 3) -> Column:
     """The SimHash of a text's word shingles; NULL counts as an empty text."""
 
-    workers_import()
+    prepare_workers()
 
     @F.arrow_udf("bigint")
     def of(texts: pa.Array) -> pa.Array:

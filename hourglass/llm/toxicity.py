@@ -30,7 +30,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.common import cut_lineage, workers_import
+from hourglass.llm.common import cut_lineage, prepare_workers
 
 # Letters only: digits, punctuation and symbols end a word.
 WORD = re.compile(r"[^\W\d_]+")
@@ -120,7 +120,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_learned: int = MAX_LEARNED, ma
     Labels that are NULL or have no text are left out. With labels of one
     kind only, or none, every text gets their share as its score.
     """
-    workers_import()
+    prepare_workers()
     labels = labels.where("id IS NOT NULL AND label IS NOT NULL").select("id", F.col("label").cast("double").alias("label"))
     share = min(1.0, max_learned / max(labels.count(), 1))
     some = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * share))
@@ -174,7 +174,7 @@ def _scorer(model: Model) -> _Scorer:
 
 def score(text: Column, model: Model) -> Column:
     """How likely a text is toxic, from 0 to 1; NULL counts as an empty text."""
-    workers_import()
+    prepare_workers()
 
     @F.arrow_udf("double")
     def of(texts: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.common import workers_import
+from hourglass.llm.common import prepare_workers
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -94,7 +94,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, id_colu
     or none at all. An address that is NULL or has no ``://`` has an empty
     host and path and gets the default unless a rule fits even that.
     """
-    workers_import()
+    prepare_workers()
     fixed = tuple(rules)
 
     @F.arrow_udf("struct<rule string, verdict string>")

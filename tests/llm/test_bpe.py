@@ -20,7 +20,7 @@ def same_as_library(texts):
     library.no_truncation()
     with open(FILE, encoding="utf-8") as file:
         encoder = bpe.Encoder(file.read())
-    for text, packed in zip(texts, encoder.encode(texts), strict=True):
+    for text, packed in zip(texts, encoder.encode([(t or "").encode() for t in texts]), strict=True):
         expected = library.encode(text or "", add_special_tokens=False).ids
         assert list(array("I", packed)) == expected, text
         assert encoder.decode(packed) == library.decode(expected, skip_special_tokens=False), text
