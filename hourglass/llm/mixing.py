@@ -93,16 +93,24 @@ def _budget_end(queue: DataFrame, bits: int, budget: float) -> float:
     blocks = 1 << (bits + 4)
     served = queue.select("size", F.explode("finish").alias("finish")).withColumn(
         "span", F.floor(F.least(F.col("finish"), F.lit(LAST_TIME)) * blocks))
-    spans = served.groupBy("span").agg(F.sum("size").alias("span_size"))
-    total = F.sum("span_size").over(Window.orderBy("span").rowsBetween(Window.unboundedPreceding, 0))
-    last = spans.withColumn("total", total).where(F.col("total") > budget).orderBy("span").first()
+    spans = cut_lineage(served.groupBy("span").agg(F.sum("size").alias("size")))
+    # First which stretch of spans holds the end, then which span of it: no task sees more than about the root of all spans.
+    stretch = F.shiftright("span", (bits + 6) // 2)
+    last, already = _overrun(spans.groupBy(stretch.alias("at")).agg(F.sum("size").alias("size")), 0, budget)
     if last is None:
         return math.inf
-    already = last["total"] - last["span_size"]
+    last, already = _overrun(spans.where(stretch == last).select(F.col("span").alias("at"), "size"), already, budget)
     running = F.sum("size").over(Window.partitionBy("span").orderBy("finish"))
-    end = served.where(F.col("span") == last["span"]).withColumn("running", running).where(
+    end = served.where(F.col("span") == last).withColumn("running", running).where(
         F.col("running") + already <= budget).agg(F.max("finish")).first()[0]
-    return math.nextafter(last["span"] / blocks, 0) if end is None else end
+    return math.nextafter(last / blocks, 0) if end is None else end
+
+
+def _overrun(sizes: DataFrame, already: int, budget: float) -> tuple[int | None, int]:
+    """The first ``at`` with which the sizes add up to more than the budget, and the total before it."""
+    total = F.lit(already) + F.sum("size").over(Window.orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    first = sizes.withColumn("total", total).where(F.col("total") > budget).orderBy("at").first()
+    return (first["at"], first["total"] - first["size"]) if first else (None, already)
 
 
 def draw(id_column: str, size: Column, seed: int = 0) -> Column:
@@ -117,7 +125,8 @@ def copies(docs: DataFrame, size: Column | None = None, id_column: str = "doc_id
     Returns columns doc (the whole row as a struct, so no name can clash),
     size, source_size, target and copies (0 to ``most``). Rows equal in id
     and size are taken together. A NULL source is a source of its own; a NULL
-    text has size 0. Sources without a word are taken 0 times.
+    text has size 0, and very long ones count whole. Sources without a word
+    are taken 0 times. An empty table gives an empty result.
     """
     size = word_count() if size is None else size
     measured = cut_lineage(docs.select(F.col(source_column).alias("source"), size.alias("size"), F.col(id_column).alias("id"))

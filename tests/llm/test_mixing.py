@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
@@ -40,6 +41,29 @@ def test_each_source_gets_its_target(spark):
     assert taken.exceptAll(again).isEmpty()
 
 
+@pytest.mark.parametrize("rows_per_block", [4096, 16])
+def test_documents_are_served_by_finish_time(spark, monkeypatch, rows_per_block):
+    monkeypatch.setattr(mixing, "ROWS_PER_BLOCK", rows_per_block)
+    chance = random.Random(11)
+    rows = [(i, "w " * chance.randrange(0, 30), chance.choice(["a", "hot", "hot", "hot", "z", None])) for i in range(1500)]
+    found = mixing.copies(documents(spark, rows)).withColumn("draw", mixing.draw("doc.doc_id", F.col("size"))).select(
+        "doc.doc_id", "doc.source", "size", "source_size", "target", "copies", "draw").collect()
+    finish, so_far = [], {}
+    for r in sorted(found, key=lambda r: r["draw"]):
+        so_far[r["source"]] = so_far.get(r["source"], 0) + r["size"]
+        finish += [((i * r["source_size"] + so_far[r["source"]]) / r["target"], r["size"], r["doc_id"]) for i in range(2)]
+    budget = sum({r["source"]: r["target"] for r in found}.values()) * (1 + 1e-12)
+    taken, copies = 0, dict.fromkeys((r["doc_id"] for r in found), 0)
+    for _, together in itertools.groupby(sorted(finish), key=lambda f: f[0]):
+        together = list(together)
+        taken += sum(size for _, size, _ in together)
+        if taken > budget:
+            break
+        for _, _, doc in together:
+            copies[doc] += 1
+    assert {r["doc_id"]: r["copies"] for r in found if r["size"]} == {r["doc_id"]: copies[r["doc_id"]] for r in found if r["size"]}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     mixed = mixing.mix(odd_docs)
     assert mixed.columns == odd_docs.columns
