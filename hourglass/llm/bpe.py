@@ -33,7 +33,7 @@ from hourglass.llm.common import prepare_workers
 # Texts are encoded in groups of so many bytes. A Python worker remembers the words of the latest groups: once it has
 # learned so many, it starts anew, and takes over what it meets again.
 GROUP_BYTES = 8_000_000
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 600_000
 # Words that share one trie; they come in order, so those with a common beginning meet in one.
 TRIE_WORDS = 50_000
 # Pairs of tokens whose fit is remembered.
