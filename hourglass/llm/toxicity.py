@@ -75,19 +75,29 @@ class Model:
         return isinstance(other, Model) and self.terms == other.terms and self.base == other.base and np.array_equal(self.weights, other.weights)
 
 
-def _departures(labelled: DataFrame) -> DataFrame:
-    """(term, n, departure): in how many texts a term is, and how far their labels are from what was ``expected`` of them."""
+def _departures(labelled: DataFrame, model: Model) -> DataFrame:
+    """(term, n, departure): in how many texts a term is, and how far their labels are from what ``model`` expects of them.
+
+    Scores and counts in one step, so that a task needs a single Python worker.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _scorer(model)
+        without_terms = scorer.score(None)
         # A few texts at a time, as there are many more terms than texts.
         for some in (batch.slice(low, TEXTS_AT_ONCE) for batch in batches for low in range(0, len(batch), TEXTS_AT_ONCE)):
-            terms = []
-            for text in some["text"].to_pylist():
-                own = {t for word in words(text) for t in terms_of(word)}
-                terms.append(np.fromiter(own, np.int64, len(own)))
+            terms, labels, scores = [], [], []
+            for text, label in zip(some["text"].to_pylist(), some["label"].to_pylist(), strict=True):
+                likely = scorer.score(text)
+                # A term can only make a pair in texts that have one with a weight already.
+                if not model.terms or likely != without_terms:
+                    own = {t for word in words(text) for t in terms_of(word)}
+                    terms.append(np.fromiter(own, np.int64, len(own)))
+                    labels.append(label)
+                    scores.append(likely)
             if terms:
                 found, at = np.unique(np.concatenate(terms), return_inverse=True)
-                label, expected = (np.repeat(some[c].to_numpy(), [len(t) for t in terms]) for c in ("label", "expected"))
+                label, expected = (np.repeat(np.array(of), [len(t) for t in terms]) for of in (labels, scores))
                 sums = [np.bincount(at, weights=w, minlength=len(found)) for w in (np.ones(len(at)), label - expected, expected * (1 - expected))]
                 yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums)], ["term", "n", "excess", "variance"])
 
@@ -96,8 +106,8 @@ def _departures(labelled: DataFrame) -> DataFrame:
     return sums.select("term", "n", (F.col("excess") ** 2 / (F.col("variance") + 0.25)).alias("departure"))
 
 
-def _choose_terms(labelled: DataFrame, max_terms: int) -> set[int]:
-    chosen = _departures(labelled).where((F.col("n") >= MIN_TEXTS) & (F.col("departure") >= MIN_DEPARTURE))
+def _choose_terms(labelled: DataFrame, model: Model, max_terms: int) -> set[int]:
+    chosen = _departures(labelled, model).where((F.col("n") >= MIN_TEXTS) & (F.col("departure") >= MIN_DEPARTURE))
     return {r["term"] for r in chosen.orderBy(F.desc("departure"), "term").limit(max_terms).select("term").collect()}
 
 
@@ -130,11 +140,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_learned: int = MAX_LEARNED, ma
     usual = min(max(toxic, 1e-6), 1 - 1e-6)
     model = Model((), np.zeros(0), np.zeros((0, factors)), float(np.log(usual / (1 - usual))))
     for _ in range(ROUNDS if 0 < toxic < 1 else 0):
-        judged = sample.withColumn("expected", score(F.col("text"), model))
-        if model.terms:
-            # A term can only make a pair in texts that have one with a weight already.
-            judged = judged.where(F.col("expected") != _Scorer(model).score(None))
-        more = _choose_terms(judged, max_terms) - set(model.terms)
+        more = _choose_terms(sample, model, max_terms) - set(model.terms)
         if not more:
             break
         model = _fit(sample, tuple(sorted(more | set(model.terms))), factors)
