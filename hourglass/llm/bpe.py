@@ -33,7 +33,7 @@ from hourglass.llm.common import prepare_workers
 # Texts are encoded in groups of so many bytes. A Python worker remembers the words of the latest groups: once it has
 # learned so many, it starts anew, and takes over what it meets again.
 GROUP_BYTES = 8_000_000
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 # Words that share one trie; they come in order, so those with a common beginning meet in one.
 TRIE_WORDS = 50_000
 # Pairs of tokens whose fit is remembered.
@@ -212,7 +212,7 @@ class Encoder:
                 self.earlier, self.known = self.known, {}
             new -= self.known.keys()
             self.known.update((chunk, self.earlier[chunk]) for chunk in new & self.earlier.keys())
-            unknown = sorted(new - self.known.keys())
+            unknown = sorted(new - self.known.keys(), key=bytes.lower)  # so that spellings of a word meet in one trie
             del new
             for first in range(0, len(unknown), TRIE_WORDS):
                 self._learn(unknown[first:first + TRIE_WORDS])
