@@ -21,14 +21,13 @@ import json
 import re
 from array import array
 from collections.abc import Iterable
-from functools import lru_cache
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm.common import prepare_workers
+from hourglass.llm.common import held, prepare_workers
 
 # Texts are encoded in groups of so many bytes. A Python worker remembers the words of the latest groups: once it has
 # learned so many, it starts anew, and takes over what it meets again.
@@ -224,10 +223,9 @@ class Encoder:
         return b" ".join(map(self.text.__getitem__, memoryview(ids or b"").cast("I"))).decode()
 
 
-@lru_cache(maxsize=2)
 def _encoder(tokenizer: str) -> Encoder:
     """One for each Python worker, so that tasks after the first know most words."""
-    return Encoder(tokenizer)
+    return held(Encoder, tokenizer)
 
 
 def codec(spark: SparkSession, tokenizer_file: str):

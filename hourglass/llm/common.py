@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import time
+from collections.abc import Callable
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,9 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 # Python workers get so many bytes of rows at a time, however long the texts are.
 BATCH_BYTES = 4 * 1024**2
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A worker forgets what no task has asked for in so many seconds, once it has to make something new.
+IDLE_SECONDS = 10.0
+_held: list[tuple[Callable, Any, list]] = []  # function, argument, [result, time of last use]
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -42,6 +48,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def held(make: Callable[[Any], Any], argument: Any) -> Any:
+    """``make(argument)``, kept in this Python worker for its next tasks.
+
+    Workers outlive queries. Before one makes something new, it lets go of what
+    earlier queries left, so that it never holds the models of all of them.
+    """
+    now = time.monotonic()
+    for maker, of, kept in _held:
+        if maker is make and (of is argument or of == argument):
+            kept[1] = now
+            return kept[0]
+    _held[:] = [entry for entry in _held if now - entry[2][1] < IDLE_SECONDS]
+    made = make(argument)
+    _held.append((make, argument, [made, time.monotonic()]))
+    return made
+
+
 def prepare_workers() -> None:
     """Let Python workers import this library from where the driver has it, and get rows in small batches.
 

@@ -20,7 +20,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.common import cut_lineage, prepare_workers
+from hourglass.llm.common import cut_lineage, held, prepare_workers
 
 # Letters only: digits, punctuation and symbols end a word.
 WORD = re.compile(r"[^\W\d_]+")
@@ -173,9 +172,8 @@ class _Scorer:
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-@lru_cache(maxsize=1)
 def _scorer(model: Model) -> _Scorer:
-    return _Scorer(model)
+    return held(_Scorer, model)
 
 
 def score(text: Column, model: Model) -> Column:
