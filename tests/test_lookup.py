@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from hourglass.operators.lookup import left_lookup, small_side
+from hourglass.operators.prepare import attach_student_id
 
 
 @contextmanager
@@ -65,3 +66,25 @@ def test_small_side_broadcasts_only_under_its_bound(spark):
         assert "BroadcastHashJoin" in _plan(small)
         assert "BroadcastHashJoin" not in _plan(large)
         assert sorted(small.collect()) == sorted(large.collect())
+
+
+def test_additional_hours_do_not_meet_in_one_task(spark):
+    n = 3000
+    left = spark.createDataFrame([(i, "Additional Hours" if i < n else f"Name {i % 100}") for i in range(3 * n)],
+                                 "id int, student_full_name string")
+    roster = spark.createDataFrame([(f"Name {i}", f"S{i}") for i in range(100)], "student_name string, student_id string")
+    with _conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1",
+                         "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shared = attach_student_id(left, roster).where(F.col("id") < n)
+        per_task = shared.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == n
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < n / 2
+
+
+def test_roster_rows_named_like_additional_hours_still_multiply(spark):
+    left = spark.createDataFrame([(1, "ADDITIONAL hours"), (2, "Additional hour"), (3, "Ann Lee"), (4, None)],
+                                 "id int, student_full_name string")
+    roster = spark.createDataFrame([(" Additional Hours", "S1"), ("additional hours ", "S2"), ("Ann Lee", "S3"), (None, "S4")],
+                                   "student_name string, student_id string")
+    got = attach_student_id(left, roster).select("id", "ps_number").collect()
+    assert Counter(map(tuple, got)) == Counter([(1, "S1"), (1, "S2"), (2, None), (3, "S3"), (4, None)])
