@@ -97,6 +97,7 @@ def test_meetings_and_sessions_meet_by_day(spark):
 def test_meetings_without_student_or_day_are_set_aside(spark, small_dir, scratch):
     matched = jobs.match_meetings_to_sessions(spark, small_dir, scratch)
     assert matched.where("student_id IS NULL OR day IS NULL OR NOT (reported OR logged)").count() == 0
+    assert all(scratch in path for path in matched.inputFiles())  # the month isn't audited again for the second result
     aside = spark.read.parquet(f"{scratch}/set_aside")
     assert aside.count() == aside.where("student_id IS NULL OR day IS NULL").count() > 0
 
