@@ -60,6 +60,19 @@ def test_xlsx_round_trip(spark, scratch, shared):
     assert (got[0].n, got[0].x, got[0].b) == ("3", "2.5", "TRUE")
 
 
+def test_small_workbooks_share_tasks(spark, scratch):
+    for i in range(40):
+        put_file(scratch, f"{i}.xlsx", xlsx.workbook_bytes([("Data", ["x"], [[f"row {i}"], [None]])]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        found = read_xlsx(spark, scratch, ["x"])
+        assert found.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism < 40
+        assert sorted(r.x or "" for r in found.collect()) == [""] * 40 + sorted(f"row {i}" for i in range(40))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_xlsx_missing_header_fails(spark, scratch):
     put_file(scratch, "bad.xlsx", xlsx.workbook_bytes([("Data", ["student_first"], [["a"]])]))
     with pytest.raises(Exception, match="missing column 'student_last'"):
