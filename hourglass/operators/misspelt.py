@@ -24,26 +24,29 @@ def plain_name(c: Column | str) -> Column:
 
 
 def one_left_out(names: DataFrame, name: str) -> DataFrame:
-    """``names`` with ``rest``: the name whole (``at`` is 0) and without each of its characters (``at``, ``char``)."""
-    text, at = F.col(name), F.col("at")
-    listed = names.withColumn("at", F.explode(F.sequence(F.lit(0), F.char_length(text))))
-    return listed.withColumns({
-        "rest": F.when(at == 0, text).otherwise(F.concat(F.substring(text, 1, at - 1), F.substring(text, at + 1, F.char_length(text)))),
-        "char": F.when(at > 0, F.substring(text, at, 1)),
-    })
+    """``names`` once for the whole name (``at`` is 0) and once for each of its characters ``at`` which is left out."""
+    return names.withColumn("at", F.explode(F.sequence(F.lit(0), F.char_length(name))))
+
+
+def rest(name: Column, at: Column) -> Column:
+    """``name`` without its character ``at``, or whole if that is 0."""
+    return F.when(at == 0, name).otherwise(F.concat(F.substring(name, 1, at - 1), F.substring(name, at + 1, F.char_length(name))))
 
 
 def close_names(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of ``left`` and ``right`` rows whose ``left_name`` and ``right_name`` are at most one edit apart.
 
     ``edits`` is 0 for equal names and 1 for others; a pair can come more than once.
+    What remains of a name is worked out where rows meet, not sent along with
+    them. ``left``, which should be the smaller side, is hashed, so no side is sorted.
     """
     a, b = one_left_out(left, "left_name").alias("a"), one_left_out(right, "right_name").alias("b")
-    at, other = F.col("a.at"), F.col("b.at")
-    swapped = (F.abs(at - other) == 1) & (F.col("a.char") == F.col("b.char"))
-    pairs = a.join(b, "rest").where((at == 0) | (other == 0) | (at == other) | swapped)
+    at, other, name, known = F.col("a.at"), F.col("b.at"), F.col("a.left_name"), F.col("b.right_name")
+    swapped = (F.abs(at - other) == 1) & (F.substring(name, at, 1) == F.substring(known, other, 1))
+    one_edit = (at == 0) | (other == 0) | (at == other) | swapped
+    pairs = a.hint("shuffle_hash").join(b, (rest(name, at) == rest(known, other)) & one_edit)
     return pairs.select(*[f"a.{c}" for c in left.columns], *[f"b.{c}" for c in right.columns],
-                        F.when(F.col("left_name") == F.col("right_name"), 0).otherwise(1).alias("edits"))
+                        F.when(name == known, 0).otherwise(1).alias("edits"))
 
 
 def with_trimmed_names(entries: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import unicodedata
 from collections import defaultdict
 
-from hourglass.operators.misspelt import misspelt_students
+from hourglass.operators.misspelt import close_names, misspelt_students
 from hourglass.plans import jobs
 from hourglass.schemas import PAST_ENTRIES
 from hourglass.sources.tables import load_sources
@@ -81,3 +81,11 @@ def test_entries_are_written_with_their_student_or_for_review(spark, small_dir,
     recovered = spark.read.parquet(f"{scratch}/recovered")
     assert recovered.count() == one and recovered.where("student_id IS NULL").count() == 0
     assert spark.read.parquet(f"{scratch}/review").count() == names.groupBy().sum("n_entries").first()[0] - one
+
+
+def test_names_meet_without_a_sort(spark):
+    left, right = (spark.createDataFrame([(n,) for n in names], f"{side}_name string") for side, names in {
+        "left": ("ann lee", "bo"), "right": ("an lee", "ann lee", "nan lee", "bob lee")}.items())
+    pairs = close_names(left, right)
+    assert {tuple(r) for r in pairs.collect()} == {("ann lee", "an lee", 1), ("ann lee", "ann lee", 0), ("ann lee", "nan lee", 1)}
+    assert "Sort" not in pairs._jdf.queryExecution().executedPlan().toString()
