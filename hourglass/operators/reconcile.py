@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.config import BILLABLE, CAT_SESSION, DEFAULT_CONFIG, NON_BILLABLE, AuditConfig
-from hourglass.functions import blank_to_null, day_of, exact_hours, exact_sum, fold
+from hourglass.functions import blank_to_null, day_of, exact_hours, exact_sum, fold, trim_spaces
 from hourglass.operators.adjustments import STATES
-from hourglass.operators.audit import audit_flagged, audit_input_flagged, billing_flag, flag_exempt, is_audited
+from hourglass.operators.audit import audit_input_flagged, audit_states, billing_flag, flag_exempt, is_audited
 from hourglass.operators.exports import merge_exports
 from hourglass.operators.prepare import normalize, prepare
 
@@ -71,22 +71,25 @@ def double_payments(time_entries: DataFrame, past_entries: DataFrame) -> DataFra
 
 
 def follow_up_remarks(states: DataFrame, students: DataFrame, mentors: DataFrame, exempt_staff: DataFrame,
-                      cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+                      cfg: AuditConfig = DEFAULT_CONFIG, store: str | None = None) -> DataFrame:
     """Each entry's audit remarks then and now, and whether they are settled, still open or new.
 
     Both states of the month (see ``entry_states``) are audited apart, so a
     remark can also come or go because other entries change a student's total.
+    With a folder ``store`` the audit's input is kept there, and not prepared
+    again for the students' totals.
     """
-    names = F.array(*[F.when(F.col(s), F.lit(s)) for s in STATES])
-    rows = states.withColumn("state", F.explode(F.array_compact(names)))
-    keep = ("entry_id", "state")
-    entries = audit_input_flagged(prepare(rows, students, mentors, cfg, keep), exempt_staff, cfg, keep)
-    remarks = audit_flagged(entries, cfg, ("state",)).where("audit_remark IS NOT NULL").groupBy("entry_id").agg(*[
+    keep = ("entry_id", "logger_now", *STATES)
+    entries = audit_input_flagged(prepare(states, students, mentors, cfg, keep, merged=True), exempt_staff, cfg, keep)
+    entries = entries.drop("student_full_name", "entry_date", "regional_manager")
+    if store:
+        entries.write.mode("overwrite").parquet(store)
+        entries = entries.sparkSession.read.schema(entries.schema).parquet(store)
+    remarks = audit_states(entries, STATES, cfg).where("audit_remark IS NOT NULL").groupBy("entry_id").agg(*[
         F.sort_array(F.collect_set(F.when(F.col("state") == state, F.col("audit_remark")))).alias(name)
-        for state, name in zip(STATES, ("remarks_then", "remarks_now"))])
-    loggers = normalize(states.where(STATES[1]), ("entry_id",)).select("entry_id", "logged_by")
+        for state, name in zip(STATES, ("remarks_then", "remarks_now"))], F.max(trim_spaces("logger_now")).alias("logged_by"))
     status = F.when(F.size("remarks_then") == 0, "new").when(F.size("remarks_now") == 0, "settled").otherwise("open")
-    return remarks.join(loggers, "entry_id", "left").select("entry_id", "logged_by", "remarks_then", "remarks_now", status.alias("status"))
+    return remarks.select("entry_id", "logged_by", "remarks_then", "remarks_now", status.alias("status"))
 
 
 def meetings_and_sessions(audited: DataFrame, meetings: DataFrame) -> DataFrame:

@@ -84,6 +84,11 @@ def test_remarks_are_settled_open_or_new(spark):
         3: ("Bo's mentor", [], [C.R_TOTAL], "new"), 5: ("Bo's mentor", [], [C.R_TOTAL], "new"), 4: ("Cy's mentor", [C.R_AMPM], [C.R_AMPM], "open")}
 
 
+def test_remarks_are_found_without_preparing_the_month_twice(spark, small_dir):
+    found = jobs.follow_up_remarks(spark, small_dir)
+    assert found.count() and not any("time_entries" in path for path in found.inputFiles())
+
+
 def test_meetings_and_sessions_meet_by_day(spark):
     audited = entries(spark, [{"ps_number": p, "entry_date": d, "category": c, "logged_by": m} for p, d, c, m in [
         ("A", "2026-06-03", C.CAT_SESSION, "M2"), ("A", "03/06/2026", C.CAT_SESSION, "M1"), ("A", "2026-06-03", C.CAT_SESSION, "M1"),
