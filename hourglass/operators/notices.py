@@ -11,10 +11,10 @@ NOTICE_COLUMNS = ("entry_date", "student_full_name", "entry_label", "minutes", "
 def mentor_notices(audited: DataFrame) -> DataFrame:
     """Every logger's remarked entries as one complete, sorted list.
 
-    Repeated uploads and rows doubled by a lookup name an entry once. They
-    are dropped before a logger's entries come together, so a list holds no
+    Repeated uploads and rows doubled by a lookup name an entry once. Each
+    task drops them before it hands a logger's entries on, so a list holds no
     more than what the mentor has to read.
     """
-    remarked = audited.where("logged_by IS NOT NULL AND audit_remark IS NOT NULL").select("logged_by", *NOTICE_COLUMNS).distinct()
-    lists = remarked.groupBy("logged_by").agg(F.sort_array(F.collect_list(F.struct(*NOTICE_COLUMNS))).alias("entries"))
+    remarked = audited.where("logged_by IS NOT NULL AND audit_remark IS NOT NULL")
+    lists = remarked.groupBy("logged_by").agg(F.sort_array(F.collect_set(F.struct(*NOTICE_COLUMNS))).alias("entries"))
     return lists.select("logged_by", F.size("entries").cast("bigint").alias("n_entries"), "entries")

@@ -126,3 +126,8 @@ def test_notices_list_every_remarked_entry_once(spark, small_dir):
     got = {r.logged_by: [tuple(e) for e in r.entries] for r in jobs.mentor_notices(spark, small_dir).collect()}
     assert got == {logger: sorted(rows, key=lambda row: [(v is not None, v) for v in row]) for logger, rows in want.items()}
     assert all(r.n_entries == len(r.entries) for r in jobs.mentor_notices(spark, small_dir).collect())
+
+
+def test_notices_read_the_stored_audit(spark, small_dir):
+    files = jobs.mentor_notices(spark, small_dir).inputFiles()
+    assert files and all("/audited/" in path for path in files)
