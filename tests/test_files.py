@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
+import tracemalloc
+import zipfile
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -126,3 +129,14 @@ def test_month_folder_is_read_table_by_table(spark, small_dir, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     with pytest.raises(AnalysisException):
         load_sources(spark, month).meetings
+
+
+def test_a_large_sheet_is_packed_row_by_row():
+    rows = ([f"row {i % 100}", i, i / 7] for i in range(20_000))
+    tracemalloc.start()
+    content = xlsx.workbook_bytes([("Data", ["a", "b", "c"], rows)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        assert peak < zf.getinfo("xl/worksheets/sheet1.xml").file_size
+    assert xlsx.sheet_row_counts(content, "x") == [("x", "Data", 20_000)]
