@@ -5,6 +5,7 @@ from __future__ import annotations
 from hourglass.operators.audit import audit, flag_exempt
 from hourglass.operators.prepare import normalize, prepare
 from hourglass.operators.reports import mentor_payroll, part_time_workload, student_summary
+from hourglass.plans import jobs
 from hourglass.plans.monthly import MonthlyRun
 from hourglass.plans.workspace import is_complete
 from hourglass.session import shuffle_partitions_for
@@ -86,3 +87,8 @@ def test_shuffle_partitions_follow_the_input_size():
     assert shuffle_partitions_for(100 * gib) == 400
     assert shuffle_partitions_for(100 * 1024 * gib) == 409_600
     assert shuffle_partitions_for(256 * 1024 ** 2 + 1, minimum=1) == 2
+
+
+def test_stage_tables_are_packed_tightly(spark, small_dir):
+    files = jobs.prepare_entries(spark, small_dir).inputFiles()
+    assert files and all(path.endswith(".zstd.parquet") for path in files)
