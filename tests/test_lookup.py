@@ -43,6 +43,15 @@ def test_left_lookup_matches_brute_force(spark):
     assert Counter((r.id, r.value) for r in got) == Counter(expected)
 
 
+def test_rows_do_not_carry_their_key_twice(spark):
+    left = spark.createDataFrame([(1, "A"), (2, None)], "id int, name string")
+    right = spark.createDataFrame([("a", "x")], "key string, value string")
+    with _conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = left_lookup(left, F.lower("name"), right, "key")
+        assert "SortMergeJoin" in _plan(joined) and "ELSE lower(name" not in _plan(joined)
+        assert sorted(joined.collect()) == [(1, "A", "x"), (2, None, None)]
+
+
 def test_null_keys_do_not_meet_in_one_task(spark):
     n_null, n_keyed = 3000, 6000
     rows = [(i, None) for i in range(n_null)] + [(n_null + i, f"k{i % 100}") for i in range(n_keyed)]
