@@ -140,3 +140,46 @@ def test_a_large_sheet_is_packed_row_by_row():
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         assert peak < zf.getinfo("xl/worksheets/sheet1.xml").file_size
     assert xlsx.sheet_row_counts(content, "x") == [("x", "Data", 20_000)]
+
+
+def _sheet_with(rows_xml: list[str]) -> bytes:
+    """A workbook whose first sheet has the given rows of XML in place of its own."""
+    made = io.BytesIO(xlsx.workbook_bytes([("Data", ["a", "b"], [])], shared_strings=False))
+    changed = io.BytesIO()
+    with zipfile.ZipFile(made) as old, zipfile.ZipFile(changed, "w") as new:
+        for part in old.namelist():
+            text = old.read(part).decode()
+            if part.endswith("sheet1.xml"):
+                text = text.replace("</sheetData>", "".join(rows_xml) + "</sheetData>")
+            new.writestr(part, text)
+    return changed.getvalue()
+
+
+def _numbered(row: int, cells: str) -> str:
+    return f'<row r="{row}">{cells.replace("@", str(row))}</row>'
+
+
+PLAIN_ROW = '<c r="A@"><v>@</v></c><c r="B@" t="inlineStr"><is><t>x &lt;&amp;amp; &quot;y_x0041_</t></is></c>'
+
+
+def test_plain_sheets_are_read_without_an_xml_parser(monkeypatch):
+    monkeypatch.setattr(xlsx.ET, "iterparse", None)
+    rows = [_numbered(n, PLAIN_ROW) for n in range(2, 50) if n != 7]
+    got = {number: values for _, number, values in xlsx.iter_sheet_rows(_sheet_with(rows))}
+    assert got == {1: ["a", "b"], 7: [], **{n: [str(n), 'x <&amp; "yA'] for n in range(2, 50) if n != 7}}
+
+
+@pytest.mark.parametrize("cells, values", [
+    ('<c r="A@"><f>1+1</f><v>2</v></c>', ["2"]),
+    ('<!-- <v> --><c r="A@"><v>2</v></c>', ["2"]),
+    ('<c r="A@" t="inlineStr"><is><r><t>ri</t></r><r><t>ch</t></r></is></c>', ["rich"]),
+    ('<c r="B@" t="inlineStr"><is><t><![CDATA[</row>]]></t></is></c>', [None, "</row>"]),
+    ('<c r="A@" t="inlineStr"><is><t>a&#10;b</t></is></c>', ["a\nb"]),
+    ('<c r="A@" t="inlineStr"><is><t></t></is></c><c r="B@" s="0"/>', ["", None]),
+])
+def test_other_sheets_give_each_row_once(monkeypatch, cells, values):
+    monkeypatch.setattr(xlsx, "_PIECE", 1000)  # so that the sheet starts with plain pieces
+    rows = [_numbered(n, cells if n == 40 else PLAIN_ROW) for n in range(2, 60)]
+    got = [(number, found) for _, number, found in xlsx.iter_sheet_rows(_sheet_with(rows))]
+    assert [number for number, _ in got] == list(range(1, 60))
+    assert got[39][1] == values and got[58][1] == ["59", 'x <&amp; "yA']
